@@ -212,3 +212,24 @@ def weekly_diff(merged: DataFrame) -> DataFrame:
     return (weeks.join(prev, "week_start", "left")
             .select("week_start", F.col("total").cast("bigint"), F.col("previous").cast("bigint"),
                     (F.col("total") - F.col("previous")).cast("bigint").alias("change")))
+
+
+def daily_merge_rows(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
+    """The daily merge over all processing dates in one plan.
+
+    Processing dates come from the newest chain and API files. Per date, listing rows come from
+    the first available listing-day file (all of its rows); chain and API rows from the newest
+    files, on processing dates only. The union is deduplicated as :func:`merge_sources`.
+    Raises when there is no processing date.
+    """
+    from screenline.sources.snapshots import first_available_snapshot, latest_snapshot
+
+    dates = require_rows(processing_dates(snapshots, rows).select("date"), "processing dates")
+    listing_files = (first_available_snapshot(snapshots)
+                     .join(dates.withColumnRenamed("date", "file_date"), "file_date", "left_semi")
+                     .select("file_path"))
+    newest = latest_snapshot(snapshots).select("file_path")
+    conformed = conformed_rows(snapshots, rows)
+    listing = conformed.join(listing_files, "file_path", "left_semi")
+    chain_api = conformed.join(newest, "file_path", "left_semi").join(dates, "date", "left_semi")
+    return merge_sources(listing.unionByName(chain_api))
