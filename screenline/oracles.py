@@ -1,9 +1,38 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+"""Reference SQL (DuckDB dialect) for the queries whose result plain SQL can state.
 
-Each entry reads the landed tables registered as views under their own names and returns the
-query's columns. The tests compare the Spark result with DuckDB's on the same tables.
+Each statement reads the landed tables registered as views under their own names and returns
+the query's columns. The tests compare the Spark result with DuckDB's on the same tables. The
+statements live beside the queries they state, in :mod:`screenline.plans`.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from screenline.plans import merge
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name to its reference SQL."""
+    return {
+        "read_screenings_csv": merge.READ_SCREENINGS_CSV_SQL,
+        "conform_columns": merge.CONFORM_COLUMNS_SQL,
+        "default_event_type": merge.DEFAULT_EVENT_TYPE_SQL,
+        "dedupe_keep_first": merge.DEDUPE_KEEP_FIRST_SQL,
+        "merge_sources": merge.MERGE_SOURCES_SQL,
+        "merge_report": merge.MERGE_REPORT_SQL,
+        "chain_screening_counts": merge.CHAIN_SCREENING_COUNTS_SQL,
+        "latest_snapshot": merge.LATEST_SNAPSHOT_SQL,
+        "first_available_snapshot": merge.FIRST_AVAILABLE_SNAPSHOT_SQL,
+        "processing_dates": merge.PROCESSING_DATES_SQL,
+        "filter_dates": merge.FILTER_DATES_SQL,
+        "filter_upcoming": merge.FILTER_UPCOMING_SQL,
+        "filter_weekend": merge.FILTER_WEEKEND_SQL,
+        "weekly_diff": merge.WEEKLY_DIFF_SQL,
+        "title_format": merge.TITLE_FORMAT_SQL,
+        "title_language": merge.TITLE_LANGUAGE_SQL,
+        "first_time": merge.FIRST_TIME_SQL,
+        "canonical_title": merge.CANONICAL_TITLE_SQL,
+        "leftmost_format": merge.LEFTMOST_FORMAT_SQL,
+        "classify_chain": merge.CLASSIFY_CHAIN_SQL,
+        "filter_title_keywords": merge.FILTER_TITLE_KEYWORDS_SQL,
+        "city_dimension": merge.CITY_DIMENSION_SQL,
+    }

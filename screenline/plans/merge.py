@@ -159,3 +159,170 @@ def city_dimension(spark: SparkSession, root: str) -> DataFrame:
     rows = t.snapshot_rows.select("row_id", T.city_slug("city").alias("slug"))
     tiers = bounded_broadcast(t.city_dim.select("slug", "tier").dropDuplicates(["slug"]))
     return rows.join(tiers, "slug", "left").select("row_id", "slug", "tier")
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used by the tests as an independent
+# statement of what the queries above return.
+
+# Typed, conformed snapshot rows: blank files and files lacking a key column give nothing.
+CONFORMED_ROWS_SQL = r"""
+files AS (
+  SELECT file_path, source, location_rank, file_date, modified_at, string_split(header, ',') AS cols
+  FROM snapshots WHERE header IS NOT NULL),
+typed AS (
+  SELECT r.row_id, r.file_path, r.line_no, f.source, f.cols,
+    CASE WHEN regexp_full_match(r.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(r.date AS DATE) END AS date,
+    nullif(r.day, '') AS day, nullif(r.day_name, '') AS day_name_text, nullif(r.city, '') AS city,
+    nullif(r.movie_title, '') AS movie_title, nullif(r.cinema_name, '') AS cinema_name,
+    nullif(r.time, '') AS time, nullif(r.format, '') AS format, nullif(r.language, '') AS language,
+    nullif(r.event_type, '') AS event_type, try_cast(nullif(r.availability, '') AS DOUBLE) AS availability,
+    nullif(r.booking_url, '') AS booking_url,
+    try_cast(regexp_replace(nullif(r.scraped_at, ''), 'Z$', '') AS TIMESTAMP) AS scraped_at
+  FROM snapshot_rows r JOIN files f USING (file_path)),
+conformed AS (
+  SELECT row_id,
+    CASE source WHEN 'listing' THEN 1 WHEN 'merged' THEN 1 WHEN 'chain' THEN 2 WHEN 'api' THEN 3 END AS source_rank,
+    source, file_path, line_no, date,
+    CASE WHEN list_contains(cols, 'day_name') THEN day_name_text WHEN list_contains(cols, 'day') THEN day END AS day_name,
+    city, movie_title, cinema_name, time,
+    CASE WHEN list_contains(cols, 'format') THEN format END AS format,
+    CASE WHEN list_contains(cols, 'language') THEN language END AS language,
+    CASE WHEN list_contains(cols, 'event_type') THEN event_type
+         ELSE CASE source WHEN 'listing' THEN 'regular' WHEN 'chain' THEN 'helios-event'
+                          WHEN 'api' THEN 'cinema-city' END END AS event_type,
+    availability, booking_url, scraped_at
+  FROM typed
+  WHERE list_contains(cols, 'date') AND list_contains(cols, 'city') AND list_contains(cols, 'movie_title')
+    AND list_contains(cols, 'cinema_name') AND list_contains(cols, 'time')),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY date, city, movie_title, cinema_name, time
+                               ORDER BY source_rank, file_path, line_no) AS key_pos,
+            count(*) OVER (PARTITION BY date, city, movie_title, cinema_name, time) AS key_rows
+  FROM conformed),
+merged AS (SELECT * FROM ranked WHERE key_pos = 1)
+"""
+
+READ_SCREENINGS_CSV_SQL = "WITH" + CONFORMED_ROWS_SQL + """
+SELECT row_id, file_path, line_no, date, city, movie_title, cinema_name, time, format, language,
+       event_type, availability, booking_url, scraped_at
+FROM typed"""
+
+CONFORM_COLUMNS_SQL = "WITH" + CONFORMED_ROWS_SQL + """
+SELECT row_id, file_path, date, day_name, city, movie_title, cinema_name, time, format, language, event_type
+FROM conformed"""
+
+DEFAULT_EVENT_TYPE_SQL = "WITH" + CONFORMED_ROWS_SQL + "SELECT row_id, event_type FROM conformed"
+
+DEDUPE_KEEP_FIRST_SQL = "WITH" + CONFORMED_ROWS_SQL + """
+SELECT row_id, source_rank, date, city, movie_title, cinema_name, time, format, language FROM merged"""
+
+MERGE_SOURCES_SQL = "WITH" + CONFORMED_ROWS_SQL + """
+SELECT row_id, source_rank, file_path, line_no, date, day_name, city, movie_title, cinema_name, time,
+       format, language, event_type
+FROM merged"""
+
+MERGE_REPORT_SQL = "WITH" + CONFORMED_ROWS_SQL + """
+SELECT date,
+  CAST(count(*) FILTER (WHERE source_rank = 1) AS BIGINT) AS listing_in,
+  CAST(count(*) FILTER (WHERE source_rank = 2) AS BIGINT) AS chain_in,
+  CAST(count(*) FILTER (WHERE source_rank = 3) AS BIGINT) AS api_in,
+  CAST(count(*) FILTER (WHERE key_pos = 1) AS BIGINT) AS kept,
+  CAST(count(*) - count(*) FILTER (WHERE key_pos = 1) AS BIGINT) AS duplicates
+FROM ranked GROUP BY date"""
+
+# Cinema chain of a venue name: first brand contained (case-sensitive), else Inne.
+CHAIN_OF_SQL = """CASE WHEN contains({c}, 'Multikino') THEN 'Multikino'
+  WHEN contains({c}, 'Cinema City') THEN 'Cinema City'
+  WHEN contains({c}, 'Helios') THEN 'Helios' ELSE 'Inne' END"""
+
+CHAIN_SCREENING_COUNTS_SQL = "WITH" + CONFORMED_ROWS_SQL + f"""
+SELECT date, {CHAIN_OF_SQL.format(c='cinema_name')} AS chain,
+  CAST(count(*) FILTER (WHERE key_pos = 1) AS BIGINT) AS screenings, CAST(count(*) AS BIGINT) AS rows_in
+FROM ranked GROUP BY ALL"""
+
+LATEST_SNAPSHOT_SQL = """
+SELECT source, file_path, modified_at, header IS NULL AS blank
+FROM (SELECT *, row_number() OVER (PARTITION BY source ORDER BY modified_at DESC, file_path DESC) AS pos
+      FROM snapshots WHERE source IN ('chain', 'api'))
+WHERE pos = 1"""
+
+FIRST_AVAILABLE_SNAPSHOT_SQL = """
+WITH tried AS (
+  SELECT file_date, location_rank, file_path, header
+  FROM (SELECT *, row_number() OVER (PARTITION BY file_date, location_rank ORDER BY file_path DESC) AS pos
+        FROM snapshots WHERE location_rank BETWEEN 1 AND 4 AND file_date IS NOT NULL)
+  WHERE pos = 1)
+SELECT file_date, file_path, location_rank
+FROM (SELECT *, row_number() OVER (PARTITION BY file_date ORDER BY location_rank) AS pos
+      FROM tried WHERE header IS NOT NULL)
+WHERE pos = 1"""
+
+PROCESSING_DATES_SQL = "WITH" + CONFORMED_ROWS_SQL + """,
+newest AS (""" + LATEST_SNAPSHOT_SQL + """),
+dates AS (SELECT DISTINCT date FROM typed WHERE file_path IN (SELECT file_path FROM newest) AND date IS NOT NULL)
+SELECT date, CAST(row_number() OVER (ORDER BY date) AS BIGINT) AS ord FROM dates"""
+
+FILTER_DATES_SQL = "WITH" + CONFORMED_ROWS_SQL + """,
+newest AS (""" + LATEST_SNAPSHOT_SQL + """),
+dates AS (SELECT DISTINCT date FROM typed WHERE file_path IN (SELECT file_path FROM newest) AND date IS NOT NULL)
+SELECT row_id, date FROM typed WHERE source IN ('chain', 'api') AND date IN (SELECT date FROM dates)"""
+
+FILTER_UPCOMING_SQL = "WITH" + CONFORMED_ROWS_SQL + f"""
+SELECT row_id, date FROM typed WHERE date >= DATE '{UPCOMING_AS_OF}'"""
+
+FILTER_WEEKEND_SQL = "WITH" + CONFORMED_ROWS_SQL + """
+SELECT row_id, date FROM typed WHERE isodow(date) IN (6, 7)"""
+
+WEEKLY_DIFF_SQL = "WITH" + CONFORMED_ROWS_SQL + """,
+weeks AS (SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) AS total
+          FROM merged WHERE date IS NOT NULL GROUP BY 1)
+SELECT w.week_start, CAST(w.total AS BIGINT) AS total, CAST(p.total AS BIGINT) AS previous,
+       CAST(w.total - p.total AS BIGINT) AS change
+FROM weeks w LEFT JOIN weeks p ON p.week_start = w.week_start - INTERVAL 7 DAY"""
+
+TITLE_FORMAT_SQL = """
+SELECT row_id, CASE WHEN contains(lower(movie_title), 'imax') THEN 'IMAX'
+  WHEN contains(lower(movie_title), '4dx') THEN '4DX' WHEN contains(lower(movie_title), '3d') THEN '3D'
+  WHEN contains(lower(movie_title), '2d') THEN '2D' END AS format
+FROM snapshot_rows"""
+
+TITLE_LANGUAGE_SQL = """
+SELECT row_id, CASE WHEN contains(lower(movie_title), 'dub') THEN 'dubbing'
+  WHEN contains(lower(movie_title), 'napisy') OR contains(lower(movie_title), 'sub') THEN 'napisy'
+  WHEN contains(lower(movie_title), 'lektor') THEN 'lektor'
+  WHEN contains(lower(movie_title), 'original') OR contains(lower(movie_title), 'oryginał') THEN 'original'
+  END AS language
+FROM snapshot_rows"""
+
+FIRST_TIME_SQL = """
+SELECT row_id, nullif(regexp_extract(time, '[0-9]{2}:[0-9]{2}'), '') AS time FROM snapshot_rows"""
+
+CANONICAL_TITLE_SQL = r"""
+SELECT row_id,
+  regexp_replace(regexp_replace(regexp_replace(movie_title, '\s+(2d|3d|4dx|imax)\s*$', '', 'i'),
+                                '\s*\((dubbing|napisy|lektor)\)\s*$', '', 'i'),
+                 '^\s+|\s+$', '', 'g') AS canonical_title
+FROM snapshot_rows"""
+
+LEFTMOST_FORMAT_SQL = r"""
+SELECT row_id, upper(nullif(regexp_extract(movie_title,
+  '(?i)(?:^|[^\p{L}\p{N}_])(2d|3d|4dx|imax)(?:$|[^\p{L}\p{N}_])', 1), '')) AS format
+FROM snapshot_rows"""
+
+CLASSIFY_CHAIN_SQL = f"SELECT row_id, {CHAIN_OF_SQL.format(c='cinema_name')} AS chain FROM snapshot_rows"
+
+FILTER_TITLE_KEYWORDS_SQL = """
+SELECT row_id, movie_title FROM snapshot_rows
+WHERE (contains(lower(movie_title), 'miss moxy') OR contains(lower(movie_title), 'spongebob')
+       OR contains(lower(movie_title), 'zwierzogród') OR contains(lower(movie_title), 'rufus')
+       OR contains(lower(movie_title), 'mała amelia'))
+  AND NOT (contains(lower(movie_title), 'http') OR contains(lower(movie_title), 'www')
+           OR contains(lower(movie_title), '.pl') OR contains(lower(movie_title), '.com')
+           OR contains(lower(movie_title), 'cloudflare'))"""
+
+CITY_DIMENSION_SQL = r"""
+WITH slugs AS (
+  SELECT row_id, replace(translate(lower(regexp_replace(city, '^\s+|\s+$', '', 'g')), 'ąćęłńóśźż', 'acelnoszz'),
+                         ' ', '-') AS slug
+  FROM snapshot_rows)
+SELECT s.row_id, s.slug, d.tier FROM slugs s LEFT JOIN city_dim d ON d.slug = s.slug"""
