@@ -48,8 +48,13 @@ def read_csv_tree(spark: SparkSession, path: str, columns: Sequence[str], group:
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet",
                       **options) -> None:
-    """Overwrite only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
+    """Overwrite only the partitions present in ``df``.
+
+    Rows are rebalanced on the partition columns first, so each partition folder gets one
+    file per task that holds it instead of one per input task; adaptive execution still
+    splits a partition that is too large.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
