@@ -7,7 +7,7 @@ statements live beside the queries they state, in :mod:`screenline.plans`.
 
 from __future__ import annotations
 
-from screenline.plans import merge
+from screenline.plans import merge, publish
 
 
 def reference_sql() -> dict[str, str]:
@@ -35,4 +35,13 @@ def reference_sql() -> dict[str, str]:
         "classify_chain": merge.CLASSIFY_CHAIN_SQL,
         "filter_title_keywords": merge.FILTER_TITLE_KEYWORDS_SQL,
         "city_dimension": merge.CITY_DIMENSION_SQL,
+        "publish_view": publish.PUBLISH_VIEW_SQL,
+        "sort_for_publish": publish.SORT_FOR_PUBLISH_SQL,
+        "publish_by_chain": publish.PUBLISH_BY_CHAIN_SQL,
+        "publish_skip_existing": publish.PUBLISH_SKIP_EXISTING_SQL,
+        "publish_replace_date": publish.PUBLISH_REPLACE_DATE_SQL,
+        "publish_report": publish.PUBLISH_REPORT_SQL,
+        "write_daily_archive": publish.WRITE_DAILY_ARCHIVE_SQL,
+        "daily_merge": publish.DAILY_MERGE_SQL,
+        "merge_and_publish": publish.MERGE_AND_PUBLISH_SQL,
     }

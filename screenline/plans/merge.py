@@ -176,7 +176,7 @@ typed AS (
     nullif(r.movie_title, '') AS movie_title, nullif(r.cinema_name, '') AS cinema_name,
     nullif(r.time, '') AS time, nullif(r.format, '') AS format, nullif(r.language, '') AS language,
     nullif(r.event_type, '') AS event_type, try_cast(nullif(r.availability, '') AS DOUBLE) AS availability,
-    nullif(r.booking_url, '') AS booking_url,
+    nullif(r.booking_url, '') AS booking_url, nullif(r.scraped_at, '') AS scraped_at_text,
     try_cast(regexp_replace(nullif(r.scraped_at, ''), 'Z$', '') AS TIMESTAMP) AS scraped_at
   FROM snapshot_rows r JOIN files f USING (file_path)),
 conformed AS (
@@ -190,7 +190,7 @@ conformed AS (
     CASE WHEN list_contains(cols, 'event_type') THEN event_type
          ELSE CASE source WHEN 'listing' THEN 'regular' WHEN 'chain' THEN 'helios-event'
                           WHEN 'api' THEN 'cinema-city' END END AS event_type,
-    availability, booking_url, scraped_at
+    availability, booking_url, scraped_at, scraped_at_text
   FROM typed
   WHERE list_contains(cols, 'date') AND list_contains(cols, 'city') AND list_contains(cols, 'movie_title')
     AND list_contains(cols, 'cinema_name') AND list_contains(cols, 'time')),

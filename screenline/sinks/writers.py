@@ -59,8 +59,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt
 
 
 def write_daily_archive(merged: DataFrame, path: str) -> None:
-    """Each merged date's archive partition, columns in the fixed order (no availability or links)."""
-    write_partitioned(merged.where(merged.date.isNotNull()).select(*ARCHIVE_COLUMNS), path, ["date"])
+    """Each merged date's archive partition, columns in the fixed order (no availability or links).
+
+    Rows whose date did not parse are kept in the null-date partition rather than dropped.
+    """
+    write_partitioned(merged.select(*ARCHIVE_COLUMNS), path, ["date"])
 
 
 def export_archive_csv(archive: DataFrame, path: str) -> None:
