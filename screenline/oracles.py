@@ -7,7 +7,7 @@ statements live beside the queries they state, in :mod:`screenline.plans`.
 
 from __future__ import annotations
 
-from screenline.plans import merge, publish
+from screenline.plans import jobs, listing, merge, publish
 
 
 def reference_sql() -> dict[str, str]:
@@ -35,6 +35,15 @@ def reference_sql() -> dict[str, str]:
         "classify_chain": merge.CLASSIFY_CHAIN_SQL,
         "filter_title_keywords": merge.FILTER_TITLE_KEYWORDS_SQL,
         "city_dimension": merge.CITY_DIMENSION_SQL,
+        "normalized_merge": merge.NORMALIZED_MERGE_SQL,
+        "typed_screenings": merge.TYPED_SCREENINGS_SQL,
+        "fetch_outcomes": listing.FETCH_OUTCOMES_SQL,
+        "http_error_report": listing.HTTP_ERROR_REPORT_SQL,
+        "day_name": listing.DAY_NAME_SQL,
+        "resolve_day_name": listing.RESOLVE_DAY_NAME_SQL,
+        "date_range": listing.DATE_RANGE_SQL,
+        "select_sources": jobs.SELECT_SOURCES_SQL,
+        "request_plan": jobs.REQUEST_PLAN_SQL,
         "publish_view": publish.PUBLISH_VIEW_SQL,
         "sort_for_publish": publish.SORT_FOR_PUBLISH_SQL,
         "publish_by_chain": publish.PUBLISH_BY_CHAIN_SQL,

@@ -166,3 +166,21 @@ def typed_screenings(spark: SparkSession, root: str) -> DataFrame:
     """Typed screening records with their check errors."""
     t = Tables(spark, root)
     return Cat.typed_screenings(S.read_screenings_csv(t.snapshots, t.snapshot_rows))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used by the tests as an independent
+# statement of what the queries above return.
+
+SELECT_SOURCES_SQL = """
+SELECT DISTINCT source, city
+FROM (SELECT name AS source, unnest(cities) AS city FROM source_catalog WHERE enabled)"""
+
+REQUEST_PLAN_SQL = f"""
+WITH listed AS (
+  SELECT name AS source, base_url, unnest(cities) AS city, generate_subscripts(cities, 1) AS pos
+  FROM source_catalog WHERE enabled),
+firsts AS (SELECT source, base_url, city, min(pos) AS pos FROM listed GROUP BY ALL),
+dated AS (SELECT f.*, CAST(DATE '{PLAN_START}' + CAST(o.i AS INTEGER) AS DATE) AS date FROM firsts f, range(7) o(i))
+SELECT source, city, date, base_url || '/' || city || '/' || strftime(date, '%Y-%m-%d') AS url,
+       CAST(row_number() OVER (PARTITION BY source ORDER BY pos, date) AS BIGINT) AS request_ord
+FROM dated"""

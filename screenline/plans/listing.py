@@ -109,3 +109,58 @@ def title_with_fallbacks(spark: SparkSession, root: str) -> DataFrame:
 def resolve_tab_date(spark: SparkSession, root: str) -> DataFrame:
     """Each page's date from its active tab, in the fetch year, else the fetch date."""
     return L.resolve_tab_date(_pages(spark, root))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used by the tests as an independent
+# statement of what the queries above return.
+
+FETCH_OUTCOMES_SQL = """
+WITH counted AS (
+  SELECT source, run_id, request_ord, count(DISTINCT attempt) AS attempts FROM fetches GROUP BY ALL),
+chosen AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, run_id, request_ord
+                                              ORDER BY attempt DESC, fetch_id) AS pos FROM fetches)
+  WHERE pos = 1)
+SELECT c.source, c.run_id, c.request_ord, c.fetch_id, c.kind, CAST(n.attempts AS INT) AS attempts, c.status,
+  CASE WHEN c.source = 'listing' THEN
+         CASE WHEN c.status = 200 THEN 'ok' WHEN c.status = 404 THEN 'skipped' ELSE 'error' END
+       WHEN c.status = 200 AND c.source = 'api' AND NOT coalesce(json_valid(c.body), false) THEN 'error'
+       WHEN c.status = 200 THEN 'ok'
+       WHEN c.status IS NULL AND c.error IS NOT NULL THEN 'error'
+       ELSE 'skipped' END AS outcome
+FROM chosen c JOIN counted n USING (source, run_id, request_ord)"""
+
+HTTP_ERROR_REPORT_SQL = """
+WITH once AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, run_id, request_ord, attempt
+                                              ORDER BY fetch_id) AS pos
+                 FROM fetches WHERE status IS DISTINCT FROM 200)
+  WHERE pos = 1)
+SELECT source, CAST(fetched_at AS DATE) AS date, status, error, CAST(count(*) AS BIGINT) AS attempts
+FROM once GROUP BY ALL"""
+
+# A date token of year-month-day with one- or two-digit month and day, as a date.
+_TOKEN_DATE = r"""CASE WHEN regexp_full_match(date_token, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN
+  try_cast(regexp_extract(date_token, '^([0-9]{4})-', 1) || '-'
+           || lpad(regexp_extract(date_token, '^[0-9]{4}-([0-9]{1,2})-', 1), 2, '0') || '-'
+           || lpad(regexp_extract(date_token, '-([0-9]{1,2})$', 1), 2, '0') AS DATE) END"""
+
+_DAY_NAMES = "['poniedzialek', 'wtorek', 'sroda', 'czwartek', 'piatek', 'sobota', 'niedziela']"
+
+DAY_NAME_SQL = f"""
+SELECT fetch_id, coalesce(list_extract({_DAY_NAMES}, isodow({_TOKEN_DATE})), date_token) AS day_name
+FROM fetches WHERE source = 'listing'"""
+
+RESOLVE_DAY_NAME_SQL = f"""
+WITH t AS (
+  SELECT fetch_id, {_TOKEN_DATE} AS token_date, list_position({_DAY_NAMES}, date_token) AS target,
+         CAST(fetched_at AS DATE) AS run_day
+  FROM fetches WHERE source = 'listing')
+SELECT fetch_id, CAST(coalesce(token_date, CASE WHEN target IS NOT NULL THEN
+         run_day + CAST(((target - isodow(run_day)) % 7 + 7) % 7 AS INTEGER) END) AS DATE) AS date
+FROM t"""
+
+DATE_RANGE_SQL = """
+SELECT s.start, CAST(o.i AS INT) AS "offset", CAST(s.start + CAST(o.i AS INTEGER) AS DATE) AS date
+FROM (SELECT DISTINCT CAST(fetched_at AS DATE) AS start FROM fetches WHERE source = 'listing') s,
+     range(7) o(i)"""

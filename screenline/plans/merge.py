@@ -326,3 +326,34 @@ WITH slugs AS (
                          ' ', '-') AS slug
   FROM snapshot_rows)
 SELECT s.row_id, s.slug, d.tier FROM slugs s LEFT JOIN city_dim d ON d.slug = s.slug"""
+
+NORMALIZED_MERGE_SQL = "WITH" + CONFORMED_ROWS_SQL + r""",
+keyed AS (
+  SELECT *,
+    replace(translate(lower(regexp_replace(city, '^\s+|\s+$', '', 'g')), 'ąćęłńóśźż', 'acelnoszz'), ' ', '-') AS slug,
+    lower(regexp_replace(regexp_replace(regexp_replace(movie_title, '\s+(2d|3d|4dx|imax)\s*$', '', 'i'),
+                                        '\s*\((dubbing|napisy|lektor)\)\s*$', '', 'i'),
+                         '^\s+|\s+$', '', 'g')) AS canonical_title
+  FROM conformed)
+SELECT row_id, date, slug, canonical_title, cinema_name, time
+FROM (SELECT *, row_number() OVER (PARTITION BY date, slug, canonical_title, cinema_name, time
+                                   ORDER BY source_rank, file_path, line_no) AS pos FROM keyed)
+WHERE pos = 1"""
+
+TYPED_SCREENINGS_SQL = "WITH" + CONFORMED_ROWS_SQL + r""",
+timed AS (
+  SELECT *, CASE WHEN regexp_full_match(time, '[0-9]{1,2}:[0-9]{2}')
+                  AND CAST(split_part(time, ':', 1) AS INT) <= 23 AND CAST(split_part(time, ':', 2) AS INT) <= 59
+                 THEN CAST(split_part(time, ':', 1) AS INT) * 60 + CAST(split_part(time, ':', 2) AS INT) END AS minutes
+  FROM typed),
+started AS (SELECT *, CASE WHEN date IS NOT NULL AND minutes IS NOT NULL
+                           THEN CAST(date AS TIMESTAMP) + to_minutes(minutes) END AS starts_at FROM timed),
+checked AS (
+  SELECT *, list_filter([CASE WHEN movie_title IS NULL THEN 'missing_title' END,
+                         CASE WHEN cinema_name IS NULL THEN 'missing_cinema' END,
+                         CASE WHEN city IS NULL THEN 'missing_city' END,
+                         CASE WHEN starts_at IS NULL THEN 'bad_start' END], lambda e: e IS NOT NULL) AS errors
+  FROM started)
+SELECT row_id, movie_title, {'cinema_name': cinema_name, 'city': city} AS venue, starts_at,
+       coalesce(format, '2D') AS format, coalesce(language, 'pl') AS language, errors, len(errors) = 0 AS valid
+FROM checked"""
