@@ -7,7 +7,7 @@ statements live beside the queries they state, in :mod:`screenline.plans`.
 
 from __future__ import annotations
 
-from screenline.plans import jobs, listing, merge, publish
+from screenline.plans import api, jobs, listing, merge, publish
 
 
 def reference_sql() -> dict[str, str]:
@@ -44,6 +44,12 @@ def reference_sql() -> dict[str, str]:
         "date_range": listing.DATE_RANGE_SQL,
         "select_sources": jobs.SELECT_SOURCES_SQL,
         "request_plan": jobs.REQUEST_PLAN_SQL,
+        "api_films": api.API_FILMS_SQL,
+        "dimension_last_wins": api.DIMENSION_LAST_WINS_SQL,
+        "api_events": api.API_EVENTS_SQL,
+        "attribute_format": api.ATTRIBUTE_FORMAT_SQL,
+        "join_events_films": api.JOIN_EVENTS_FILMS_SQL,
+        "attribute_language": api.ATTRIBUTE_LANGUAGE_SQL,
         "publish_view": publish.PUBLISH_VIEW_SQL,
         "sort_for_publish": publish.SORT_FOR_PUBLISH_SQL,
         "publish_by_chain": publish.PUBLISH_BY_CHAIN_SQL,

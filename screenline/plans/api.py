@@ -91,3 +91,79 @@ def wall_clock_time(spark: SparkSession, root: str) -> DataFrame:
     """HH:MM as written in each API event's timestamp."""
     ev = _Api(spark, root).events()
     return ev.where(ev.event_date_time != "").select("fetch_id", "pos", wall_clock("event_date_time").alias("time"))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used by the tests as an independent
+# statement of what the queries above return.
+
+# Elements of one list in the ok payloads of one API kind: (fetch, run, request, pos, element).
+_PAYLOAD_ELEMENTS = """
+chosen AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, run_id, request_ord
+                                              ORDER BY attempt DESC, fetch_id) AS p FROM fetches)
+  WHERE p = 1 AND source = 'api' AND status = 200 AND json_valid(body)),
+lists AS (
+  SELECT fetch_id, run_id, request_ord, kind, venue_id, date_token, fetched_at,
+         json_extract(body, CASE kind WHEN 'films' THEN '$.body.films' WHEN 'events' THEN '$.body.events'
+                                      ELSE '$.body.cinemas' END) AS arr
+  FROM chosen),
+items AS (
+  SELECT *, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS i FROM lists WHERE json_type(arr) = 'ARRAY'),
+elements AS (SELECT *, CAST(i AS INT) AS pos, json_extract(arr, '$[' || i || ']') AS e FROM items)"""
+
+API_FILMS_SQL = "WITH" + _PAYLOAD_ELEMENTS + """
+SELECT run_id, pos, e->>'$.id' AS film_id, e->>'$.name' AS name FROM elements WHERE kind = 'films'"""
+
+DIMENSION_LAST_WINS_SQL = "WITH" + _PAYLOAD_ELEMENTS + """
+SELECT run_id, film_id, name FROM (
+  SELECT run_id, e->>'$.id' AS film_id, e->>'$.name' AS name,
+         row_number() OVER (PARTITION BY run_id, e->>'$.id' ORDER BY request_ord DESC, pos DESC) AS last
+  FROM elements WHERE kind = 'films' AND e->>'$.id' IS NOT NULL)
+WHERE last = 1"""
+
+_EVENTS = """,
+events AS (
+  SELECT fetch_id, pos, run_id, venue_id,
+    CASE WHEN regexp_full_match(date_token, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN
+      try_cast(regexp_extract(date_token, '^([0-9]{4})-', 1) || '-'
+               || lpad(regexp_extract(date_token, '^[0-9]{4}-([0-9]{1,2})-', 1), 2, '0') || '-'
+               || lpad(regexp_extract(date_token, '-([0-9]{1,2})$', 1), 2, '0') AS DATE) END AS date,
+    e->>'$.filmId' AS film_id, e->>'$.eventDateTime' AS event_date_time,
+    CASE WHEN json_type(e, '$.attributeIds') = 'ARRAY'
+         THEN list_transform(CAST(json_extract(e, '$.attributeIds') AS JSON[]), lambda x: x->>'$')
+         ELSE CAST([] AS VARCHAR[]) END AS attributes,
+    try_cast(e->>'$.soldOutStatus.availabilityRatio' AS DOUBLE) AS availability,
+    e->>'$.bookingLink' AS booking_link
+  FROM elements WHERE kind = 'events')"""
+
+API_EVENTS_SQL = "WITH" + _PAYLOAD_ELEMENTS + _EVENTS + """
+SELECT fetch_id, pos, run_id, venue_id, date, film_id, event_date_time, attributes, availability, booking_link
+FROM events"""
+
+ATTRIBUTE_FORMAT_SQL = "WITH" + _PAYLOAD_ELEMENTS + _EVENTS + """
+SELECT fetch_id, pos,
+  CASE WHEN contains(lower(array_to_string(attributes, ',')), 'imax') THEN 'IMAX'
+       WHEN contains(lower(array_to_string(attributes, ',')), '4dx') THEN '4DX'
+       WHEN contains(lower(array_to_string(attributes, ',')), 'screenx') THEN 'ScreenX'
+       WHEN contains(lower(array_to_string(attributes, ',')), '3d') THEN '3D'
+       WHEN contains(lower(array_to_string(attributes, ',')), 'dolby') THEN 'Dolby Atmos'
+       ELSE '2D' END AS format
+FROM events"""
+
+JOIN_EVENTS_FILMS_SQL = "WITH" + _PAYLOAD_ELEMENTS + _EVENTS + """,
+films AS (
+  SELECT run_id, e->>'$.id' AS film_id, e->>'$.name' AS name,
+         row_number() OVER (PARTITION BY run_id, e->>'$.id' ORDER BY request_ord DESC, pos DESC) AS last
+  FROM elements WHERE kind = 'films' AND e->>'$.id' IS NOT NULL)
+SELECT v.fetch_id, v.pos, v.film_id, coalesce(f.name, 'Unknown') AS movie_title
+FROM events v LEFT JOIN films f ON f.run_id = v.run_id AND f.film_id = v.film_id AND f.last = 1"""
+
+ATTRIBUTE_LANGUAGE_SQL = JOIN_EVENTS_FILMS_SQL.rsplit("SELECT v.fetch_id", 1)[0] + """
+SELECT fetch_id, pos,
+  CASE WHEN regexp_matches(a, 'dubbed|dubbing') OR regexp_matches(t, 'dubbed|dubbing') THEN 'dubbing'
+       WHEN regexp_matches(a, 'subbed|napisy') OR regexp_matches(t, 'subbed|napisy') THEN 'napisy'
+       WHEN contains(a, 'lektor') THEN 'lektor'
+       WHEN contains(a, 'original') THEN 'original' ELSE '' END AS language
+FROM (SELECT v.fetch_id, v.pos, lower(array_to_string(v.attributes, ',')) AS a,
+             lower(coalesce(f.name, 'Unknown')) AS t
+      FROM events v LEFT JOIN films f ON f.run_id = v.run_id AND f.film_id = v.film_id AND f.last = 1)"""
