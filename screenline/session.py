@@ -8,10 +8,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job in this package relies on. Arrow batches stay small because page
-# bodies run to 100 KB; adaptive execution re-plans joins from measured sizes and splits
-# skewed partitions.
+# Settings every job in this package relies on. Arrow batches and Parquet reader batches stay
+# small because page bodies run to 100 KB (4,096 bodies per reader batch would hold 400 MB);
+# adaptive execution re-plans joins from measured sizes and splits skewed partitions.
 RECOMMENDED_CONF = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -28,6 +29,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    if master.startswith("local"):
+        # One JVM runs every task: give it a heap sized for the machine, not the 1 GB default.
+        conf.setdefault("spark.driver.memory", "12g")
     conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():

@@ -128,6 +128,21 @@ def _ship_by_value() -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
+def spread(pages: DataFrame, key: str = "fetch_id") -> DataFrame:
+    """Pages spread over at least as many partitions as the cluster has cores.
+
+    Parsing is the costly step, so a scan that yields fewer partitions than cores (a few
+    large files) is hash-partitioned on ``key`` first; a scan that already has enough
+    partitions is left as it lies and no page body is shuffled.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores, key)
+
+
 def parse_pages(pages: DataFrame, keep: Sequence[str] = ("fetch_id",), body: str = "body",
                 kind: str = "kind") -> DataFrame:
     """Parse each page body by its kind (listing, repertoire, kids) into nested raw records.
@@ -155,4 +170,4 @@ def parse_pages(pages: DataFrame, keep: Sequence[str] = ("fetch_id",), body: str
             arrays += [pa.array(columns[name], type=t) for name, t in field_types]
             yield pa.RecordBatch.from_arrays(arrays, names=keep + [n for n, _ in field_types])
 
-    return pages.select(*keep, body, kind).mapInArrow(run, out_schema)
+    return spread(pages.select(*keep, body, kind), keep[0]).mapInArrow(run, out_schema)
