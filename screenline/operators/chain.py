@@ -66,7 +66,7 @@ def repertoire_pages(fetches: DataFrame, outcomes: DataFrame) -> DataFrame:
         "fetch_id", "kind", "body",
         F.regexp_extract_all("body", F.lit(NAME_VALUES), 1).alias("state_names"),
         F.regexp_extract_all("body", F.lit(TIME_FROM_VALUES), 1).alias("state_times"),
-        F.col("body").rlike(EMBEDDED_STATE).alias("has_state"))
+        F.coalesce(F.col("body").rlike(EMBEDDED_STATE), F.lit(False)).alias("has_state"))
     parsed = parse_pages(raw, keep=["fetch_id", "state_names", "state_times", "has_state"])
     ok = ok_requests(outcomes, "chain", "repertoire").select(*REQUEST)
     return parsed.join(ok, "fetch_id")

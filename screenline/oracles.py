@@ -7,7 +7,7 @@ statements live beside the queries they state, in :mod:`screenline.plans`.
 
 from __future__ import annotations
 
-from screenline.plans import api, jobs, listing, merge, publish
+from screenline.plans import api, chain, jobs, listing, merge, publish
 
 
 def reference_sql() -> dict[str, str]:
@@ -50,6 +50,12 @@ def reference_sql() -> dict[str, str]:
         "attribute_format": api.ATTRIBUTE_FORMAT_SQL,
         "join_events_films": api.JOIN_EVENTS_FILMS_SQL,
         "attribute_language": api.ATTRIBUTE_LANGUAGE_SQL,
+        "venue_name_from_slug": chain.VENUE_NAME_FROM_SLUG_SQL,
+        "first_n_per_group": chain.FIRST_N_PER_GROUP_SQL,
+        "expand_event_rules": chain.EXPAND_EVENT_RULES_SQL,
+        "has_embedded_state": chain.HAS_EMBEDDED_STATE_SQL,
+        "repertoire_venue_name": chain.REPERTOIRE_VENUE_NAME_SQL,
+        "extract_embedded_state": chain.EXTRACT_EMBEDDED_STATE_SQL,
         "publish_view": publish.PUBLISH_VIEW_SQL,
         "sort_for_publish": publish.SORT_FOR_PUBLISH_SQL,
         "publish_by_chain": publish.PUBLISH_BY_CHAIN_SQL,
