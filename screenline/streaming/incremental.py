@@ -8,9 +8,10 @@ trigger (``availableNow`` for a daily run), and ``foreachBatch`` folds the batch
 2. read the archive partitions of the dates the batch touches and keep archived rows over
    batch rows for the same key, so the earliest arrival always wins and a replayed file
    changes nothing;
-3. stage the folded dates under the batch id, then overwrite exactly those date partitions
-   of the archive from the staged copy (dynamic partition overwrite);
-4. republish every (chain, date) group of the touched dates from the staged copy.
+3. stage the dates that gained a row under the batch id, then overwrite exactly those date
+   partitions of the archive from the staged copy (dynamic partition overwrite);
+4. republish every (chain, date) group that gained a row from the staged copy. A batch that
+   adds nothing -- a replay, or copies of files already seen -- writes nothing.
 
 A batch that fails after staging is redone from its staged copy, so a restart never folds
 against a half-written archive, and the stream's checkpoint makes every batch count once.
@@ -48,6 +49,10 @@ ARCHIVE_SCHEMA = St.StructType([
     St.StructField("date", St.DateType())])
 
 
+# Staged rows carry whether the batch added them.
+STAGED_SCHEMA = St.StructType(ARCHIVE_SCHEMA.fields + [St.StructField("added", St.BooleanType())])
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -93,15 +98,30 @@ def fold_batch(batch: DataFrame, archive: DataFrame, snapshots: DataFrame) -> Da
     both = (archived.withColumn("_priority", F.lit(0))
             .unionByName(batch_rows.withColumn("_priority", F.lit(1))))
     folded = M.dedupe_keep_first(both, KEY, ["_priority", "source_rank", "file_path", "line_no"])
-    return folded.select(*ARCHIVE_COLUMNS)
+    return folded.select(*ARCHIVE_COLUMNS, (F.col("_priority") == 1).alias("added"))
+
+
+def _semi_on(df: DataFrame, keys: DataFrame, cols) -> DataFrame:
+    """Rows of ``df`` whose ``cols`` equal (nulls included) a row of the small ``keys``."""
+    renamed = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
+    cond = [df[c].eqNullSafe(F.col(f"_k_{c}")) for c in cols]
+    return df.join(F.broadcast(renamed), cond, "left_semi")
+
+
+def changed_dates(folded: DataFrame) -> DataFrame:
+    """All folded rows of the dates that gained at least one row (at most one key per day)."""
+    return _semi_on(folded, folded.where("added").select("date"), ["date"])
 
 
 def republish(staged: DataFrame, published_path: str) -> None:
-    """Replace every (chain, date) group of the staged dates in the published target.
+    """Replace every (chain, date) group that gained a row in the published target.
 
-    Groups of a touched date that no longer have rows do not occur: folding only adds keys.
+    Folding only adds keys, so a group without an added row is unchanged and is not
+    rewritten; the chain/date pairs are few (chains x days), so they are broadcast.
     """
-    ordered = P.sort_for_publish(staged.withColumn("chain", P.T.classify_chain("cinema_name")))
+    rows = staged.withColumn("chain", P.T.classify_chain("cinema_name"))
+    groups = rows.where("added").select("chain", "date")
+    ordered = P.sort_for_publish(_semi_on(rows, groups, ["chain", "date"]).drop("added"))
     W.write_published(P.target_rows(ordered, keep=["ord"]), published_path)
 
 
@@ -121,10 +141,9 @@ class IncrementalMerge:
         if not _path_exists(spark, f"{staged_path}/_SUCCESS"):
             batch = batch.persist()
             archived = archive_partitions(read_archive(spark, self.archive_path), touched_dates(batch))
-            folded = fold_batch(batch, archived, self.snapshots)
-            folded.write.mode("overwrite").parquet(staged_path)
+            fold_batch(batch, archived, self.snapshots).write.mode("overwrite").parquet(staged_path)
             batch.unpersist()
-        staged = spark.read.schema(ARCHIVE_SCHEMA).parquet(staged_path)
+        staged = changed_dates(spark.read.schema(STAGED_SCHEMA).parquet(staged_path))
         W.write_partitioned(staged.select(*ARCHIVE_COLUMNS), self.archive_path, ["date"])
         if self.published_path:
             republish(staged, self.published_path)
