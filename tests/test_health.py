@@ -40,6 +40,12 @@ def root(tmp_path_factory):
                 [("date", pa.date32()), ("reason", pa.string()), ("screenings", pa.int64()),
                  ("errors", pa.int64()), ("empty_cities", pa.int64()), ("sources_present", pa.list_(pa.string())),
                  ("detected_at", pa.timestamp("us"))])
+    write_table(folder, "city_dim",
+                [{"city": c, "display_name": c.title(), "slug": c, "tier": t, "population": n}
+                 for c, t, n in [("warszawa", "metro", 1_860_000), ("krakow", "large", 800_000),
+                                 ("gdansk", "medium", 486_000)]],
+                [("city", pa.string()), ("display_name", pa.string()), ("slug", pa.string()),
+                 ("tier", pa.string()), ("population", pa.int64())])
     write_table(folder, "chain_venues", [], [("venue_ord", pa.int32()), ("city", pa.string()), ("slug", pa.string())])
     write_table(folder, "city_aliases", [], [("alias_ord", pa.int32()), ("alias", pa.string()), ("city", pa.string())])
     return folder
@@ -73,3 +79,17 @@ def test_register_incomplete_days(spark, root):
 def test_run_stats(spark, root):
     assert rows_of(health.run_stats(spark, root)) == [
         ("listing", "a", 3, 1, 2, 1), ("listing", "b", 3, 1, 2, 1), ("listing", "c", 2, 2, 0, 0)]
+
+
+def test_low_volume_alerts_include_absent_days(spark, root):
+    d = [dt.date(2026, 3, 6), dt.date(2026, 3, 7), dt.date(2026, 3, 8)]
+    assert rows_of(health.low_volume_alerts(spark, root)) == [
+        ("krakow", d[0], 0), ("krakow", d[1], 0), ("krakow", d[2], 0),
+        ("warszawa", d[0], 0), ("warszawa", d[1], 2), ("warszawa", d[2], 0)]
+
+
+def test_daily_summary(spark, root):
+    assert rows_of(health.daily_summary(spark, root)) == [
+        (dt.date(2026, 3, 6), "incomplete", 0, ["krakow:0", "warszawa:0"]),
+        (dt.date(2026, 3, 7), "ok", 2, ["krakow:0", "warszawa:2"]),
+        (dt.date(2026, 3, 8), "incomplete", 0, ["krakow:0", "warszawa:0"])]
