@@ -1,4 +1,4 @@
-"""A small HTML tree on the standard library parser, for use inside Arrow tasks.
+"""A small HTML tree built by a regular-expression tokenizer, for use inside Arrow tasks.
 
 It handles void and unclosed tags, entities, comments and script text, and matches the
 simple selectors the page rules use: ``tag``, ``.class``, ``tag.class``, ``[attr]``,
@@ -10,29 +10,36 @@ separator. Comments are not text.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
         "source", "track", "wbr"}
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "classes")
+    __slots__ = ("tag", "attrs", "children", "elements", "parent", "classes")
 
     def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
+        self.elements: list = []
         self.parent = parent
         self.classes = (attrs.get("class") or "").split()
 
+    def append(self, node: "Node") -> None:
+        self.children.append(node)
+        self.elements.append(node)
+
     def iter(self):
         """Descendant elements in document order (self excluded)."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Node)]))
+        stack = self.elements[::-1]
+        pop, extend = stack.pop, stack.extend
         while stack:
-            node = stack.pop()
+            node = pop()
             yield node
-            stack.extend(reversed([c for c in node.children if isinstance(c, Node)]))
+            if node.elements:
+                extend(node.elements[::-1])
 
     def strings(self):
         stack = list(reversed(self.children))
@@ -50,58 +57,100 @@ class Node:
         return "".join(s.strip() for s in self.strings() if s.strip())
 
     def select(self, selector: "Selector") -> list:
-        return [n for n in self.iter() if selector.matches(n)]
+        match = selector.matches
+        return [n for n in self.iter() if match(n)]
 
     def select_one(self, selector: "Selector"):
+        match = selector.matches
         for n in self.iter():
-            if selector.matches(n):
+            if match(n):
                 return n
         return None
 
+    def scan(self, firsts: "list[Selector]", alls: "list[Selector]" = ()):
+        """One walk of the descendants: the first match of each of ``firsts`` and every match
+        of each of ``alls``, in document order."""
+        first = [None] * len(firsts)
+        every = [[] for _ in alls]
+        first_tests = [s.matches for s in firsts]
+        all_tests = [s.matches for s in alls]
+        for n in self.iter():
+            for i, test in enumerate(first_tests):
+                if first[i] is None and test(n):
+                    first[i] = n
+            for j, test in enumerate(all_tests):
+                if test(n):
+                    every[j].append(n)
+        return first, every
+
     def get(self, name: str):
         return self.attrs.get(name)
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Node("#root", {}, None)
-        self.stack = [self.root]
-
-    def handle_starttag(self, tag, attrs):
-        attr_map = {}
-        for k, v in attrs:
-            if k not in attr_map:
-                attr_map[k] = "" if v is None else v
-        node = Node(tag, attr_map, self.stack[-1])
-        self.stack[-1].children.append(node)
-        if tag not in VOID:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack[-1].tag == tag:
-            self.stack.pop()
+# One markup token: a comment, a declaration, a processing instruction, an end tag, or a start
+# tag with its attribute text (quoted values may hold ">").
+_TOKEN = re.compile(r"""<!--.*?(?:--!?>|\Z)|<![^>]*>|<\?[^>]*>|</([a-zA-Z][^\t\n\r\f />]*)[^>]*>"""
+                    r"""|<([a-zA-Z][^\t\n\r\f />]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_ATTR = re.compile(r"""([^\s/>][^\s/=>]*)(?:\s*=+\s*("[^"]*"|'[^']*'|(?!['"])[^>\s]*))?""")
+# Elements whose content is raw text up to their end tag.
+_RAW_TEXT = {"script": re.compile(r"</script\s*>", re.I), "style": re.compile(r"</style\s*>", re.I)}
 
-    def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
 
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
+def _attributes(text: str) -> dict:
+    attrs = {}
+    for m in _ATTR.finditer(text):
+        key, value = m.group(1).lower(), m.group(2)
+        if value is None:
+            value = ""
+        elif len(value) >= 2 and value[0] in "'\"" and value[-1] == value[0]:
+            value = unescape(value[1:-1])
+        else:
+            value = unescape(value)
+        if key not in attrs:
+            attrs[key] = value
+    return attrs
 
 
 def parse(html: str) -> Node:
-    """The document tree of ``html``; malformed markup never raises."""
-    builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        pass
-    return builder.root
+    """The document tree of ``html``; malformed markup never raises.
+
+    Tag and attribute names are lower-cased, entities are decoded in text and attribute values,
+    comments and declarations are dropped, script and style content is kept as raw text, void
+    elements never open, and an end tag closes the nearest open element of its name (a stray
+    one is ignored).
+    """
+    root = Node("#root", {}, None)
+    stack = [root]
+    pos, n = 0, len(html)
+    while True:
+        m = _TOKEN.search(html, pos)
+        if m is None:
+            if pos < n:
+                stack[-1].children.append(unescape(html[pos:]))
+            return root
+        if m.start() > pos:
+            stack[-1].children.append(unescape(html[pos:m.start()]))
+        pos = m.end()
+        end_name, start_name = m.group(1), m.group(2)
+        if end_name is not None:
+            tag = end_name.lower()
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag == tag:
+                    del stack[i:]
+                    break
+        elif start_name is not None:
+            tag = start_name.lower()
+            rest = m.group(3)
+            node = Node(tag, _attributes(rest), stack[-1])
+            stack[-1].append(node)
+            if tag in _RAW_TEXT:
+                close = _RAW_TEXT[tag].search(html, pos)
+                body_end = close.start() if close else n
+                if body_end > pos:
+                    node.children.append(html[pos:body_end])
+                pos = close.end() if close else n
+            elif tag not in VOID and not rest.rstrip().endswith("/"):
+                stack.append(node)
 
 
 _SIMPLE = re.compile(r"^(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)?(?P<rest>(?:\.[\w-]+|\[[^\]]+\])*)$")
@@ -151,6 +200,11 @@ class Selector:
     def __init__(self, text: str):
         self.text = text
         self.parts = [_Simple(p) for p in text.split(",") if p.strip()]
+        if len(self.parts) == 1:
+            self.matches = self.parts[0].matches
 
     def matches(self, node: Node) -> bool:
-        return any(p.matches(node) for p in self.parts)
+        for p in self.parts:
+            if p.matches(node):
+                return True
+        return False

@@ -70,18 +70,20 @@ def parse_listing(html: str) -> dict:
     root = parse(html)
     blocks = []
     for b in root.select(LISTING_BLOCK):
+        (title, info, *candidates), (venue_nodes,) = b.scan(
+            [LISTING_TITLE, LISTING_INFO, *TITLE_CANDIDATES], [LISTING_VENUE])
         venues = []
-        for v in b.select(LISTING_VENUE):
-            link = v.select_one(LISTING_VENUE_LINK)
+        for v in venue_nodes:
+            (link,), (badges,) = v.scan([LISTING_VENUE_LINK], [LISTING_BADGE])
             venues.append({
                 "name": _text_or_none(link),
                 "href": None if link is None else link.get("href"),
-                "badges": [s.get("data-time") for s in v.select(LISTING_BADGE)],
+                "badges": [s.get("data-time") for s in badges],
             })
         blocks.append({
-            "title": _text_or_none(b.select_one(LISTING_TITLE)),
-            "info": _text_or_none(b.select_one(LISTING_INFO)),
-            "candidates": [_text_or_none(b.select_one(s)) for s in TITLE_CANDIDATES],
+            "title": _text_or_none(title),
+            "info": _text_or_none(info),
+            "candidates": [_text_or_none(c) for c in candidates],
             "venues": venues,
         })
     tab = root.select_one(ACTIVE_TAB)
@@ -93,10 +95,9 @@ def parse_repertoire(html: str) -> dict:
     root = parse(html)
     rep = []
     for b in root.select(REPERTOIRE_BLOCK):
-        times = []
-        for t in b.select(REPERTOIRE_TIME):
-            times.append(t.get("data-time") or t.text())
-        rep.append({"title": _text_or_none(b.select_one(REPERTOIRE_TITLE)), "times": times})
+        (title,), (time_nodes,) = b.scan([REPERTOIRE_TITLE], [REPERTOIRE_TIME])
+        times = [t.get("data-time") or t.text() for t in time_nodes]
+        rep.append({"title": _text_or_none(title), "times": times})
     return {"rep_blocks": rep}
 
 
