@@ -78,11 +78,22 @@ def _chain_rows(t: Tables, outcomes: DataFrame) -> DataFrame:
             .unionByName(kids.select(F.lit(2).alias("batch"), *cols)))
 
 
+def _with_run_time(rows: DataFrame, fetches: DataFrame, source: str) -> DataFrame:
+    """Rows with ``scraped_at``: the time their run started (its first fetch).
+
+    One row per run on the small side; adaptive execution broadcasts it when its measured
+    size allows and shuffles otherwise.
+    """
+    started = (fetches.where(F.col("source") == source).groupBy("run_id")
+               .agg(F.min("fetched_at").alias("scraped_at")))
+    return rows.join(started, "run_id", "left")
+
+
 def chain_collection(spark: SparkSession, root: str) -> DataFrame:
     """Chain job: rule, repertoire (with embedded-state fallback) and kids rows, one CSV per run."""
     t = Tables(spark, root)
     outcomes = Fe.fetch_outcomes(t.fetches)
-    rows = _chain_rows(t, outcomes).withColumn("scraped_at", F.lit(None).cast("timestamp_ntz")).checkpoint()
+    rows = _with_run_time(_chain_rows(t, outcomes), t.fetches, "chain").checkpoint()
     W.write_csv_per_group(rows, f"{shared_dir(spark, 'chain')}/csv", "run_id", CHAIN_CSV, order=["batch"])
     return rows.drop("scraped_at")
 
@@ -140,7 +151,7 @@ def write_source_csv(spark: SparkSession, root: str) -> DataFrame:
     pages = L.listing_pages(t.fetches, outcomes)
     W.write_csv_per_group(_flat_csv_rows(L.flatten_schedules(pages)), f"{out}/listing", "run_id", LISTING_CSV,
                           order=["order"])
-    chain = _chain_rows(t, outcomes).withColumn("scraped_at", F.lit(None).cast("timestamp_ntz"))
+    chain = _with_run_time(_chain_rows(t, outcomes), t.fetches, "chain")
     W.write_csv_per_group(chain, f"{out}/chain", "run_id", CHAIN_CSV, order=["batch"])
     W.write_csv_per_group(_api_rows(t, outcomes).withColumn("order", F.struct("fetch_id", "pos", "venue_pos")),
                           f"{out}/api", "run_id", API_CSV, order=["order"])

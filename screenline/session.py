@@ -32,6 +32,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     if master.startswith("local"):
         # One JVM runs every task: give it a heap sized for the machine, not the 1 GB default.
         conf.setdefault("spark.driver.memory", "12g")
+        # Local folders need no checksum sidecar files; writing them doubles the file
+        # operations of every partitioned write.
+        conf.setdefault("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
     conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():

@@ -26,6 +26,7 @@ from pyspark.sql import types as St
 from pyspark.sql.streaming import StreamingQuery
 
 from screenline.operators import merge as M
+from screenline.operators.lookups import bounded_broadcast
 from screenline.operators import publish as P
 from screenline.sinks import writers as W
 
@@ -105,7 +106,7 @@ def _semi_on(df: DataFrame, keys: DataFrame, cols) -> DataFrame:
     """Rows of ``df`` whose ``cols`` equal (nulls included) a row of the small ``keys``."""
     renamed = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
     cond = [df[c].eqNullSafe(F.col(f"_k_{c}")) for c in cols]
-    return df.join(F.broadcast(renamed), cond, "left_semi")
+    return df.join(bounded_broadcast(renamed), cond, "left_semi")
 
 
 def changed_dates(folded: DataFrame) -> DataFrame:
