@@ -117,8 +117,11 @@ def first_short_time(text) -> Column:
 
 
 def extract_times(text) -> Column:
-    """Every word-bounded ``H:MM``/``HH:MM`` (hours to 29, minutes 00-59), padded to five."""
-    found = F.regexp_extract_all(col_of(text), F.lit(r"(?U)\b([0-2]?[0-9]:[0-5][0-9])\b"), 1)
+    """Every word-bounded ``H:MM``/``HH:MM`` (hours up to 29, any two-digit minutes), padded to five.
+
+    Word boundaries follow Unicode, so a time glued to a letter such as ``ż9:30`` is not one.
+    """
+    found = F.regexp_extract_all(col_of(text), F.lit(r"(?U)\b([0-2]?[0-9]:[0-9]{2})\b"), 1)
     return F.transform(found, lambda t: F.lpad(t, 5, "0"))
 
 

@@ -129,3 +129,12 @@ def test_split_info_and_extract_times(spark, root):
     times = {(r[1], r[2], r[3]): r[4] for r in listing.extract_times(spark, root).collect()}
     assert times[(0, 0, 1)] == ["09:15"]
     assert times[(0, 0, 2)] == ["21:45"]
+
+
+def test_extract_times_bounds(spark):
+    from pyspark.sql import functions as F
+    from screenline.functions import text as T
+    df = spark.createDataFrame([("9:30, 10:15",), ("ż9:30",), ("10:15ą",), ("29:59 30:00",), ("10:75",), ("12:345",)],
+                               "t string")
+    got = [r[0] for r in df.select(T.extract_times(F.col("t"))).collect()]
+    assert got == [["09:30", "10:15"], [], [], ["29:59"], ["10:75"], []]
