@@ -23,6 +23,7 @@ from screenline.sinks import writers as W
 from screenline.sources import api as SA
 from screenline.sources import fetches as Fe
 from screenline.sources import snapshots as S
+from screenline.sources.csv_files import WRITTEN_FILE_RULES, read_landed
 from screenline.tables import Tables
 
 # Column order of each source's CSV snapshot.
@@ -143,24 +144,37 @@ def write_nested_json(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(nested.schema).json(path)
 
 
-def write_source_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per source and run read back from the CSV snapshot written for each run."""
+def write_source_snapshots(spark: SparkSession, root: str, out: str) -> None:
+    """Each source's rows as one headered CSV per run under ``out/{source}/file_date=.../run_id=.../``.
+
+    The file date is the run's date (its first fetch), as in a snapshot's file name, so the
+    merge can read the files back with :data:`screenline.sources.csv_files.WRITTEN_FILE_RULES`.
+    """
     t = Tables(spark, root)
     outcomes = Fe.fetch_outcomes(t.fetches)
-    out = shared_dir(spark, "snapshots")
+    runs = Fe.run_dates(t.fetches).select("source", "run_id", F.col("run_date").alias("file_date"))
+
+    def dated(rows: DataFrame, source: str) -> DataFrame:
+        return rows.join(runs.where(F.col("source") == source).drop("source"), "run_id")
+
     pages = L.listing_pages(t.fetches, outcomes)
-    W.write_csv_per_group(_flat_csv_rows(L.flatten_schedules(pages)), f"{out}/listing", "run_id", LISTING_CSV,
-                          order=["order"])
+    W.write_csv_per_group(dated(_flat_csv_rows(L.flatten_schedules(pages)), "listing"), f"{out}/listing", "run_id",
+                          LISTING_CSV, order=["order"], dated_by="file_date")
     chain = _with_run_time(_chain_rows(t, outcomes), t.fetches, "chain")
-    W.write_csv_per_group(chain, f"{out}/chain", "run_id", CHAIN_CSV, order=["batch"])
-    W.write_csv_per_group(_api_rows(t, outcomes).withColumn("order", F.struct("fetch_id", "pos", "venue_pos")),
-                          f"{out}/api", "run_id", API_CSV, order=["order"])
-    parts = []
-    for source, cols in (("listing", LISTING_CSV), ("chain", CHAIN_CSV), ("api", API_CSV)):
-        back = W.read_csv_tree(spark, f"{out}/{source}", cols, "run_id")
-        parts.append(back.groupBy("run_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-                     .select(F.lit(source).alias("source"), F.col("run_id").cast("string"), "rows"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    W.write_csv_per_group(dated(chain, "chain"), f"{out}/chain", "run_id", CHAIN_CSV, order=["batch"],
+                          dated_by="file_date")
+    api = _api_rows(t, outcomes).withColumn("order", F.struct("fetch_id", "pos", "venue_pos"))
+    W.write_csv_per_group(dated(api, "api"), f"{out}/api", "run_id", API_CSV, order=["order"], dated_by="file_date")
+
+
+def write_source_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per source and run, read back through the landed-file reader from the CSVs written."""
+    out = shared_dir(spark, "snapshots")
+    write_source_snapshots(spark, root, out)
+    files, rows = read_landed(spark, out, WRITTEN_FILE_RULES)
+    run = F.regexp_extract("file_path", r"/run_id=([^/]*)/", 1)
+    return (rows.join(files.select("file_path", "source"), "file_path")
+            .groupBy("source", run.alias("run_id")).agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
 
 
 def select_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -29,15 +29,20 @@ ARCHIVE_COLUMNS = ["date", "day_name", "city", "movie_title", "cinema_name", "ti
 
 
 def write_csv_per_group(df: DataFrame, path: str, group: str, columns: Sequence[str],
-                        order: Sequence[str] = ()) -> None:
+                        order: Sequence[str] = (), dated_by: str | None = None) -> None:
     """One headered CSV file per ``group`` value, rows in ``order``, columns in ``columns`` order.
 
-    Rows of one group go to one task so that each group gets exactly one file.
+    Rows of one group go to one task so that each group gets exactly one file; a group is one
+    collection run, which one crawl bounds. With ``dated_by`` (a date column constant within a
+    group) the files land under ``file_date=YYYY-MM-DD/{group}=value/``, the layout the landed
+    file reader recognises.
     """
-    (df.select(group, *columns, *[c for c in order if c not in columns and c != group])
+    parts = ([dated_by] if dated_by else []) + [group]
+    extra = [c for c in order if c not in columns and c not in parts]
+    (df.select(*parts, *columns, *extra)
      .repartition(group).sortWithinPartitions(group, *order)
-     .select(group, *columns)
-     .write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(group).csv(path))
+     .select(*parts, *columns)
+     .write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*parts).csv(path))
 
 
 def read_csv_tree(spark: SparkSession, path: str, columns: Sequence[str], group: str) -> DataFrame:

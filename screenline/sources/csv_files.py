@@ -38,6 +38,14 @@ FILE_RULES = [
     (r"/work/api_showtimes_(\d{4}-\d{2}-\d{2})_\d+\.csv$", "api", "api", None),
 ]
 
+# The layout the collection jobs write their per-run snapshots in:
+# ``{source}/file_date=YYYY-MM-DD/run_id=.../part-*.csv``.
+WRITTEN_FILE_RULES = [
+    (r"/listing/file_date=(\d{4}-\d{2}-\d{2})/run_id=[^/]*/[^/]+\.csv$", "work_raw", "listing", 4),
+    (r"/chain/file_date=(\d{4}-\d{2}-\d{2})/run_id=[^/]*/[^/]+\.csv$", "chain", "chain", None),
+    (r"/api/file_date=(\d{4}-\d{2}-\d{2})/run_id=[^/]*/[^/]+\.csv$", "api", "api", None),
+]
+
 # Options for reading landed CSV: doubled quotes escape, values kept exactly (no trimming,
 # empty strings stay empty).
 READ_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",

@@ -81,3 +81,15 @@ def test_merge_on_landed_files_matches_tables(spark, landed):
     on_tables = M.merge_sources(M.conformed_rows(t_files, t_rows))
     cols = ["file_path", "line_no", "date", "city", "movie_title", "cinema_name", "time", "event_type"]
     assert diff(spark_rows(on_files.select(*cols)), spark_rows(on_tables.select(*cols))) == ([], [])
+
+
+def test_written_snapshots_read_back_per_run(spark):
+    from pyspark.sql import functions as F
+    from screenline.plans import jobs
+    root = os.path.join(data_root(), "sf0.01")
+    got = spark_rows(jobs.write_source_csv(spark, root))
+    produced = (jobs.listing_collection(spark, root).select(F.lit("listing").alias("source"), "run_id")
+                .unionByName(jobs.chain_collection(spark, root).select(F.lit("chain").alias("source"), "run_id"))
+                .unionByName(jobs.api_collection(spark, root).select(F.lit("api").alias("source"), "run_id"))
+                .groupBy("source", "run_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
+    assert diff(got, spark_rows(produced)) == ([], [])
