@@ -50,6 +50,9 @@ def reference_sql() -> dict[str, str]:
         "attribute_format": api.ATTRIBUTE_FORMAT_SQL,
         "join_events_films": api.JOIN_EVENTS_FILMS_SQL,
         "attribute_language": api.ATTRIBUTE_LANGUAGE_SQL,
+        "api_venues": api.API_VENUES_SQL,
+        "resolve_city": api.RESOLVE_CITY_SQL,
+        "join_events_venues": api.JOIN_EVENTS_VENUES_SQL,
         "venue_name_from_slug": chain.VENUE_NAME_FROM_SLUG_SQL,
         "first_n_per_group": chain.FIRST_N_PER_GROUP_SQL,
         "expand_event_rules": chain.EXPAND_EVENT_RULES_SQL,

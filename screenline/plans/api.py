@@ -167,3 +167,66 @@ SELECT fetch_id, pos,
 FROM (SELECT v.fetch_id, v.pos, lower(array_to_string(v.attributes, ',')) AS a,
              lower(coalesce(f.name, 'Unknown')) AS t
       FROM events v LEFT JOIN films f ON f.run_id = v.run_id AND f.film_id = v.film_id AND f.last = 1)"""
+
+_VENUES = """,
+venues AS (
+  SELECT run_id, pos, e->>'$.id' AS venue_id, e->>'$.displayName' AS display_name, e->>'$.name' AS name,
+         e->>'$.groupId' AS group_id,
+         CASE WHEN json_type(e, '$.address') IS NULL THEN 'absent'
+              WHEN json_type(e, '$.address') = 'VARCHAR' THEN 'string'
+              WHEN json_type(e, '$.address') = 'OBJECT' THEN 'object'
+              WHEN json_type(e, '$.address') = 'NULL' THEN 'null'
+              ELSE lower(json_type(e, '$.address')) END AS address_kind,
+         CASE WHEN json_type(e, '$.address') = 'VARCHAR' THEN e->>'$.address' END AS address_text,
+         CASE WHEN json_type(e, '$.address') = 'OBJECT' THEN e->>'$.address.city' END AS address_city
+  FROM elements WHERE kind = 'venues')"""
+
+API_VENUES_SQL = "WITH" + _PAYLOAD_ELEMENTS + _VENUES + """
+SELECT run_id, pos, venue_id, display_name, name, group_id, address_kind, address_text, address_city
+FROM venues"""
+
+# City of each venue by the first stage that returns: name alias, string address, object
+# address, group id.
+_RESOLVED = r""",
+named AS (
+  SELECT v.run_id, v.pos, arg_min(a.city, a.alias_ord) AS city
+  FROM venues v JOIN city_aliases a ON contains(lower(coalesce(v.display_name, v.name)), lower(a.alias))
+  GROUP BY v.run_id, v.pos),
+addressed AS (
+  SELECT run_id, pos, address_kind, address_city, group_id,
+         regexp_replace(string_split(address_text, ',')[-1], '^\s+|\s+$', '', 'g') AS last_part
+  FROM venues),
+worded AS (SELECT *, regexp_split_to_array(last_part, '\s+')[-1] AS word FROM addressed),
+by_word AS (
+  SELECT w.run_id, w.pos, arg_min(a.city, a.alias_ord) AS city
+  FROM worded w JOIN city_aliases a ON lower(a.alias) = lower(w.word) GROUP BY w.run_id, w.pos),
+by_object AS (
+  SELECT w.run_id, w.pos, arg_min(a.city, a.alias_ord) AS city
+  FROM worded w JOIN city_aliases a ON a.alias = w.address_city GROUP BY w.run_id, w.pos),
+by_group AS (
+  SELECT w.run_id, w.pos, arg_min(a.city, a.alias_ord) AS city
+  FROM worded w JOIN city_aliases a ON contains(lower(w.group_id), lower(a.alias)) GROUP BY w.run_id, w.pos),
+resolved AS (
+  SELECT v.run_id, v.pos, v.venue_id,
+    CASE WHEN n.city IS NOT NULL THEN 1
+         WHEN w.address_kind = 'string' AND coalesce(w.last_part, '') <> '' THEN 2
+         WHEN w.address_kind = 'object' THEN 3 ELSE 4 END AS stage,
+    CASE WHEN n.city IS NOT NULL THEN n.city
+         WHEN w.address_kind = 'string' AND coalesce(w.last_part, '') <> '' THEN coalesce(bw.city, lower(w.word))
+         WHEN w.address_kind = 'object' THEN coalesce(bo.city, lower(w.address_city))
+         ELSE coalesce(bg.city, 'unknown') END AS city
+  FROM venues v
+  JOIN worded w ON w.run_id = v.run_id AND w.pos = v.pos
+  LEFT JOIN named n ON n.run_id = v.run_id AND n.pos = v.pos
+  LEFT JOIN by_word bw ON bw.run_id = v.run_id AND bw.pos = v.pos
+  LEFT JOIN by_object bo ON bo.run_id = v.run_id AND bo.pos = v.pos
+  LEFT JOIN by_group bg ON bg.run_id = v.run_id AND bg.pos = v.pos)"""
+
+RESOLVE_CITY_SQL = "WITH" + _PAYLOAD_ELEMENTS + _VENUES + _RESOLVED + """
+SELECT run_id, pos, venue_id, city, CAST(stage AS INT) AS stage FROM resolved"""
+
+JOIN_EVENTS_VENUES_SQL = "WITH" + _PAYLOAD_ELEMENTS + _EVENTS + _VENUES + _RESOLVED + """
+SELECT e.fetch_id, e.pos, v.pos AS venue_pos, coalesce(v.display_name, v.name, 'Unknown') AS cinema_name, r.city
+FROM events e
+JOIN venues v ON v.run_id = e.run_id AND v.venue_id = e.venue_id
+JOIN resolved r ON r.run_id = v.run_id AND r.pos = v.pos"""
