@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenline.functions import text as T
-from screenline.functions.dates import is_weekend
-from screenline.sources.snapshots import read_screenings_csv, source_rank
+from screenline.functions.dates import is_weekend, iso_date
+from screenline.sources.snapshots import (first_available_snapshot, latest_snapshot, read_screenings_csv,
+                                          rows_of_files, source_rank)
 
 KEY = ["date", "city", "movie_title", "cinema_name", "time"]
 REQUIRED = list(KEY)
@@ -152,14 +153,11 @@ def processing_dates(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
     ``ord`` numbers them from 1. Distinct dates are few (calendar days), so the final
     ordering runs on a tiny input.
     """
-    from screenline.sources.snapshots import latest_snapshot, rows_of_files
-    from screenline.functions.dates import iso_date
 
     newest = latest_snapshot(snapshots).where(~F.col("blank"))
     dates = (rows_of_files(rows, newest)
              .select(iso_date(F.when(F.col("date") != "", F.col("date"))).alias("date"))
              .where(F.col("date").isNotNull()).distinct())
-    from pyspark.sql import Window
     return dates.select("date", F.row_number().over(Window.orderBy("date")).cast("bigint").alias("ord"))
 
 
@@ -222,8 +220,6 @@ def daily_merge_rows(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
     files, on processing dates only. The union is deduplicated as :func:`merge_sources`.
     Raises when there is no processing date.
     """
-    from screenline.sources.snapshots import first_available_snapshot, latest_snapshot
-
     dates = require_rows(processing_dates(snapshots, rows).select("date"), "processing dates")
     listing_files = (first_available_snapshot(snapshots)
                      .join(dates.withColumnRenamed("date", "file_date"), "file_date", "left_semi")
