@@ -55,6 +55,14 @@ def resolve_city(venues: DataFrame, aliases: DataFrame) -> DataFrame:
     return v.withColumn("stage", stage).withColumn("city", city).drop("_al")
 
 
+def city_fallback_venues(resolved: DataFrame) -> DataFrame:
+    """Venues resolved by a fallback stage (2 to 4), with the number of runs each was seen in."""
+    return (resolved.where(F.col("stage") > 1)
+            .groupBy("venue_id", F.coalesce("display_name", "name").alias("venue_name"),
+                     F.col("stage").cast("int").alias("stage"), "city")
+            .agg(F.count_distinct("run_id").cast("bigint").alias("runs")))
+
+
 def join_events_venues(events: DataFrame, venues_with_city: DataFrame) -> DataFrame:
     """Events joined to their run's venue rows; a venue listed twice doubles its events."""
     v = venues_with_city.select("run_id", "venue_id", F.col("pos").alias("venue_pos"),

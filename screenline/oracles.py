@@ -53,6 +53,7 @@ def reference_sql() -> dict[str, str]:
         "api_venues": api.API_VENUES_SQL,
         "resolve_city": api.RESOLVE_CITY_SQL,
         "join_events_venues": api.JOIN_EVENTS_VENUES_SQL,
+        "city_fallback_venues": api.CITY_FALLBACK_VENUES_SQL,
         "venue_name_from_slug": chain.VENUE_NAME_FROM_SLUG_SQL,
         "first_n_per_group": chain.FIRST_N_PER_GROUP_SQL,
         "expand_event_rules": chain.EXPAND_EVENT_RULES_SQL,
@@ -65,6 +66,7 @@ def reference_sql() -> dict[str, str]:
         "publish_skip_existing": publish.PUBLISH_SKIP_EXISTING_SQL,
         "publish_replace_date": publish.PUBLISH_REPLACE_DATE_SQL,
         "publish_report": publish.PUBLISH_REPORT_SQL,
+        "publish_diff": publish.PUBLISH_DIFF_SQL,
         "write_daily_archive": publish.WRITE_DAILY_ARCHIVE_SQL,
         "daily_merge": publish.DAILY_MERGE_SQL,
         "merge_and_publish": publish.MERGE_AND_PUBLISH_SQL,

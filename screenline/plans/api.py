@@ -93,6 +93,15 @@ def wall_clock_time(spark: SparkSession, root: str) -> DataFrame:
     return ev.where(ev.event_date_time != "").select("fetch_id", "pos", wall_clock("event_date_time").alias("time"))
 
 
+def city_fallback_venues(spark: SparkSession, root: str) -> DataFrame:
+    """API venues whose city came from a fallback stage (address or group id), not a name alias.
+
+    One row per (venue id, venue name, stage, city) with the number of runs it was seen in:
+    the list to grow the alias table from.
+    """
+    return A.city_fallback_venues(_Api(spark, root).venues_with_city())
+
+
 # Reference SQL (DuckDB dialect) over the landed tables, used by the tests as an independent
 # statement of what the queries above return.
 
@@ -230,3 +239,10 @@ SELECT e.fetch_id, e.pos, v.pos AS venue_pos, coalesce(v.display_name, v.name, '
 FROM events e
 JOIN venues v ON v.run_id = e.run_id AND v.venue_id = e.venue_id
 JOIN resolved r ON r.run_id = v.run_id AND r.pos = v.pos"""
+
+CITY_FALLBACK_VENUES_SQL = "WITH" + _PAYLOAD_ELEMENTS + _VENUES + _RESOLVED + """
+SELECT r.venue_id, coalesce(v.display_name, v.name) AS venue_name, CAST(r.stage AS INT) AS stage, r.city,
+       CAST(count(DISTINCT r.run_id) AS BIGINT) AS runs
+FROM resolved r JOIN venues v ON v.run_id = r.run_id AND v.pos = r.pos
+WHERE r.stage > 1
+GROUP BY ALL"""
