@@ -357,3 +357,11 @@ checked AS (
 SELECT row_id, movie_title, {'cinema_name': cinema_name, 'city': city} AS venue, starts_at,
        coalesce(format, '2D') AS format, coalesce(language, 'pl') AS language, errors, len(errors) = 0 AS valid
 FROM checked"""
+
+REJECTED_FILES_SQL = """
+SELECT file_path, source, missing FROM (
+  SELECT file_path, source,
+         list_filter(['date', 'city', 'movie_title', 'cinema_name', 'time'],
+                     lambda c: NOT list_contains(string_split(header, ','), c)) AS missing
+  FROM snapshots WHERE header IS NOT NULL)
+WHERE len(missing) > 0"""
