@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenline.functions import text as T
 from screenline.functions.dates import is_weekend, iso_date
+from screenline.operators.numbering import number_within_groups
 from screenline.sources.snapshots import (first_available_snapshot, latest_snapshot, read_screenings_csv,
                                           rows_of_files, source_rank)
 
@@ -150,15 +151,16 @@ def normalized_merge(conformed: DataFrame, city_dim: DataFrame | None = None) ->
 def processing_dates(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
     """Distinct parsed dates of the rows in the newest chain and newest API files, ascending.
 
-    ``ord`` numbers them from 1. Distinct dates are few (calendar days), so the final
-    ordering runs on a tiny input.
+    ``ord`` numbers them from 1 through a sorted numbering rather than an unpartitioned
+    window, so no step gathers every row into one task.
     """
 
     newest = latest_snapshot(snapshots).where(~F.col("blank"))
     dates = (rows_of_files(rows, newest)
              .select(iso_date(F.when(F.col("date") != "", F.col("date"))).alias("date"))
              .where(F.col("date").isNotNull()).distinct())
-    return dates.select("date", F.row_number().over(Window.orderBy("date")).cast("bigint").alias("ord"))
+    return (number_within_groups(dates.withColumn("_all", F.lit(1)), ["_all"], [F.col("date")])
+            .select("date", "ord"))
 
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:
