@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenline.functions import text as T
@@ -231,3 +231,46 @@ def daily_merge_rows(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
     listing = conformed.join(listing_files, "file_path", "left_semi")
     chain_api = conformed.join(newest, "file_path", "left_semi").join(dates, "date", "left_semi")
     return merge_sources(listing.unionByName(chain_api))
+
+
+def schedule_churn(snapshots: DataFrame, conformed: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Per source, each snapshot file against the next one (by modification time, then path).
+
+    Over the dates both files cover, screening keys are ``kept`` (in both), ``dropped`` (only in
+    the earlier file) or ``added`` (only in the later one); ``dates`` counts the common dates.
+    One row per consecutive pair of accepted files, also when they share no date. Feeds that
+    rewrite their past show up as dropped keys on dates both snapshots cover.
+
+    The file pairs come from the small file table; keys are made distinct per file first
+    (map-side), and each key row joins the two pairs its file belongs to.
+    """
+    accepted = conformed.select("file_path").distinct()
+    files = snapshots.join(accepted, "file_path", "left_semi").select("file_path", "source", "modified_at")
+    order = Window.partitionBy("source").orderBy("modified_at", "file_path")
+    pairs = (files.withColumn("next_file_path", F.lead("file_path").over(order))
+             .where(F.col("next_file_path").isNotNull()).select("source", "file_path", "next_file_path"))
+    keys = conformed.where(F.col("date").isNotNull()).select("file_path", *key).distinct()
+    earlier = keys.join(pairs.select("file_path", "next_file_path"), "file_path")
+    later = (keys.withColumnRenamed("file_path", "next_file_path")
+             .join(pairs.select("file_path", "next_file_path"), "next_file_path"))
+    pair = ["file_path", "next_file_path"]
+    common = (earlier.select(*pair, "date").distinct()
+              .join(later.select(*pair, "date").distinct(), [*pair, "date"]))
+    e = earlier.join(common, [*pair, "date"], "left_semi").withColumn("_e", F.lit(1))
+    cols = [*pair, *key]
+    l_ = (later.join(common, [*pair, "date"], "left_semi")
+          .select(*[F.col(c).alias(f"_l_{c}") for c in cols], F.lit(1).alias("_l")))
+    rest = [k for k in key if k != "date"]
+    cond = ([F.col(c) == F.col(f"_l_{c}") for c in [*pair, "date"]]
+            + [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in rest])
+    both = e.join(l_, cond, "full").select(F.coalesce("file_path", "_l_file_path").alias("file_path"),
+                                            F.coalesce("next_file_path", "_l_next_file_path").alias("next_file_path"),
+                                            "_e", "_l")
+    counts = (both.groupBy(*pair)
+              .agg(F.count_if(F.col("_e").isNotNull() & F.col("_l").isNotNull()).alias("kept"),
+                   F.count_if(F.col("_l").isNull()).alias("dropped"),
+                   F.count_if(F.col("_e").isNull()).alias("added")))
+    dates = common.groupBy(*pair).agg(F.count(F.lit(1)).alias("dates"))
+    return (pairs.join(dates, pair, "left").join(counts, pair, "left")
+            .select("source", *pair, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                       for c in ["dates", "kept", "dropped", "added"]]))

@@ -69,6 +69,12 @@ def normalized_merge(spark: SparkSession, root: str) -> DataFrame:
     return M.normalized_merge(_conformed(spark, root))
 
 
+def schedule_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per source, screening keys kept, dropped and added between consecutive snapshot files."""
+    t = Tables(spark, root)
+    return M.schedule_churn(t.snapshots, M.conformed_rows(t.snapshots, t.snapshot_rows))
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest chain file and the newest API file, blank or not."""
     return S.latest_snapshot(Tables(spark, root).snapshots)
@@ -365,3 +371,36 @@ SELECT file_path, source, missing FROM (
                      lambda c: NOT list_contains(string_split(header, ','), c)) AS missing
   FROM snapshots WHERE header IS NOT NULL)
 WHERE len(missing) > 0"""
+
+SCHEDULE_CHURN_SQL = "WITH" + CONFORMED_ROWS_SQL + """,
+accepted AS (SELECT DISTINCT file_path FROM conformed),
+churn_files AS (SELECT s.file_path, s.source, s.modified_at FROM snapshots s JOIN accepted USING (file_path)),
+pairs AS (
+  SELECT * FROM (SELECT source, file_path,
+                        lead(file_path) OVER (PARTITION BY source ORDER BY modified_at, file_path) AS next_file_path
+                 FROM churn_files)
+  WHERE next_file_path IS NOT NULL),
+keys AS (SELECT DISTINCT file_path, date, city, movie_title, cinema_name, time FROM conformed WHERE date IS NOT NULL),
+e AS (SELECT p.file_path, p.next_file_path, k.date, k.city, k.movie_title, k.cinema_name, k.time
+      FROM keys k JOIN pairs p ON p.file_path = k.file_path),
+l AS (SELECT p.file_path, p.next_file_path, k.date, k.city, k.movie_title, k.cinema_name, k.time
+      FROM keys k JOIN pairs p ON p.next_file_path = k.file_path),
+common AS (SELECT DISTINCT e.file_path, e.next_file_path, e.date FROM e
+           JOIN l ON l.file_path = e.file_path AND l.next_file_path = e.next_file_path AND l.date = e.date),
+e2 AS (SELECT * FROM e WHERE (file_path, next_file_path, date) IN (SELECT (file_path, next_file_path, date) FROM common)),
+l2 AS (SELECT * FROM l WHERE (file_path, next_file_path, date) IN (SELECT (file_path, next_file_path, date) FROM common)),
+joined AS (
+  SELECT coalesce(e2.file_path, l2.file_path) AS file_path, coalesce(e2.next_file_path, l2.next_file_path) AS next_file_path,
+         e2.date IS NOT NULL AS in_e, l2.date IS NOT NULL AS in_l
+  FROM e2 FULL OUTER JOIN l2
+    ON e2.file_path = l2.file_path AND e2.next_file_path = l2.next_file_path AND e2.date = l2.date
+   AND e2.city IS NOT DISTINCT FROM l2.city AND e2.movie_title IS NOT DISTINCT FROM l2.movie_title
+   AND e2.cinema_name IS NOT DISTINCT FROM l2.cinema_name AND e2.time IS NOT DISTINCT FROM l2.time),
+counts AS (SELECT file_path, next_file_path, count(*) FILTER (WHERE in_e AND in_l) AS kept,
+                  count(*) FILTER (WHERE NOT in_l) AS dropped, count(*) FILTER (WHERE NOT in_e) AS added
+           FROM joined GROUP BY ALL),
+dates AS (SELECT file_path, next_file_path, count(*) AS n FROM common GROUP BY ALL)
+SELECT p.source, p.file_path, p.next_file_path, CAST(coalesce(d.n, 0) AS BIGINT) AS dates,
+       CAST(coalesce(c.kept, 0) AS BIGINT) AS kept, CAST(coalesce(c.dropped, 0) AS BIGINT) AS dropped,
+       CAST(coalesce(c.added, 0) AS BIGINT) AS added
+FROM pairs p LEFT JOIN dates d USING (file_path, next_file_path) LEFT JOIN counts c USING (file_path, next_file_path)"""
