@@ -70,27 +70,35 @@ def with_kept(pages: DataFrame) -> DataFrame:
     return pages.withColumn("kept", pruned_blocks("blocks"))
 
 
-def prune_empty_listings(pages: DataFrame) -> DataFrame:
-    """One row per showtime that survives the page guards."""
-    b = with_kept(pages).select("fetch_id", F.explode("kept").alias("b"))
-    v = b.select("fetch_id", "b.block_pos", F.col("b.title").alias("movie_title"), "b.format", "b.language",
+def _kept_showtimes(pages: DataFrame, carry=()) -> DataFrame:
+    """One row per showtime that survives the page guards, with ``carry`` page columns."""
+    carry = list(carry)
+    b = with_kept(pages).select("fetch_id", *carry, F.explode("kept").alias("b"))
+    v = b.select("fetch_id", *carry, "b.block_pos", F.col("b.title").alias("movie_title"), "b.format", "b.language",
                  F.explode("b.venues").alias("v"))
-    t = v.select("fetch_id", "block_pos", "movie_title", "format", "language", "v.venue_pos",
+    t = v.select("fetch_id", *carry, "block_pos", "movie_title", "format", "language", "v.venue_pos",
                  F.col("v.name").alias("cinema_name"), F.explode("v.badges").alias("s"))
-    return t.select("fetch_id", F.col("block_pos").cast("int"), F.col("venue_pos").cast("int"),
+    return t.select("fetch_id", *carry, F.col("block_pos").cast("int"), F.col("venue_pos").cast("int"),
                     F.col("s.badge_pos").cast("int").alias("badge_pos"), "movie_title", "cinema_name",
                     F.col("s.time").alias("time"), "format", "language")
 
 
+def prune_empty_listings(pages: DataFrame) -> DataFrame:
+    """One row per showtime that survives the page guards."""
+    return _kept_showtimes(pages)
+
+
 def flatten_schedules(pages: DataFrame) -> DataFrame:
-    """Flat listing rows, one per kept showtime, with the request's date, city and day."""
-    showtimes = prune_empty_listings(pages)
-    req = pages.select("fetch_id", "run_id", "request_ord", "city", "date_token", "fetched_at")
+    """Flat listing rows, one per kept showtime, with the request's date, city and day.
+
+    The request fields ride along through the explode, so each page is parsed once and no
+    join back to the pages is needed.
+    """
+    showtimes = _kept_showtimes(pages, carry=["run_id", "request_ord", "city", "date_token", "fetched_at"])
     date = loose_date("date_token")
-    return (showtimes.join(req, "fetch_id")
-            .select("run_id", "request_ord", "block_pos", "venue_pos", "badge_pos",
-                    date.alias("date"), day_name("date_token").alias("day"), "city", "movie_title",
-                    "cinema_name", "time", "format", "language", F.col("fetched_at").alias("scraped_at")))
+    return showtimes.select("run_id", "request_ord", "block_pos", "venue_pos", "badge_pos",
+                            date.alias("date"), day_name("date_token").alias("day"), "city", "movie_title",
+                            "cinema_name", "time", "format", "language", F.col("fetched_at").alias("scraped_at"))
 
 
 def _page_counts(kept: F.Column):
@@ -150,19 +158,24 @@ def badge_times(candidates: DataFrame) -> DataFrame:
 
 
 def zero_screening_entities(pages: DataFrame) -> DataFrame:
-    """Venue entries without any readable time, and movie blocks none of whose venues has one."""
+    """Venue entries without any readable time, and movie blocks none of whose venues has one.
+
+    Both kinds come out of one pass over each page's blocks.
+    """
     def timed(v):
         return F.exists(v["badges"], lambda t: F.coalesce(t.rlike(r"\d{2}:\d{2}"), F.lit(False)))
 
+    entity = "struct<kind:string,venue_pos:int,name:string>"
     b = pages.select("fetch_id", F.posexplode("blocks").alias("block_pos", "b"))
-    movies = (b.where(~F.exists("b.venues", timed))
-              .select("fetch_id", F.lit("movie").alias("kind"), F.col("block_pos").cast("int"),
-                      F.lit(None).cast("int").alias("venue_pos"), F.col("b.title").alias("name")))
-    v = b.select("fetch_id", "block_pos", F.posexplode("b.venues").alias("venue_pos", "v"))
-    venues = (v.where(~timed(F.col("v")))
-              .select("fetch_id", F.lit("venue").alias("kind"), F.col("block_pos").cast("int"),
-                      F.col("venue_pos").cast("int"), F.col("v.name").alias("name")))
-    return movies.unionByName(venues)
+    movie = F.when(~F.exists("b.venues", timed),
+                   F.array(F.struct(F.lit("movie").alias("kind"), F.lit(None).cast("int").alias("venue_pos"),
+                                    F.col("b.title").alias("name")))).otherwise(F.array().cast(f"array<{entity}>"))
+    venues = F.filter(F.transform("b.venues", lambda v, j: F.when(~timed(v), F.struct(
+        F.lit("venue").alias("kind"), j.cast("int").alias("venue_pos"), v["name"].alias("name")))),
+        lambda e: e.isNotNull())
+    e = b.select("fetch_id", "block_pos", F.explode(F.concat(movie, venues)).alias("e"))
+    return e.select("fetch_id", F.col("e.kind").alias("kind"), F.col("block_pos").cast("int"),
+                    F.col("e.venue_pos").alias("venue_pos"), F.col("e.name").alias("name"))
 
 
 def quarantine_empty_pages(pages: DataFrame) -> DataFrame:

@@ -17,11 +17,14 @@ from screenline.tables import Tables
 class _Health:
     """The shared inputs of the health queries for one folder of tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, reuse_pages: bool = False):
         self.t = Tables(spark, root)
         self.fetches = self.t.fetches
         self.outcomes = Fe.fetch_outcomes(self.fetches)
         self.pages = L.listing_pages(self.fetches, self.outcomes)
+        if reuse_pages:
+            # Several branches read the parsed pages: parse once and cut the lineage there.
+            self.pages = self.pages.checkpoint()
 
     def counts(self) -> DataFrame:
         return L.schedule_counts(self.pages)
@@ -60,13 +63,13 @@ def low_volume_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily listing totals with that day's low-volume warnings."""
-    h = _Health(spark, root)
+    h = _Health(spark, root, reuse_pages=True)
     return H.daily_summary(h.manifest(), h.alerts())
 
 
 def run_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per source and run: requests, errors, rows produced and movie blocks."""
-    h = _Health(spark, root)
+    h = _Health(spark, root, reuse_pages=True)
     listing_rows = L.flatten_schedules(h.pages).select(F.lit("listing").alias("source"), "run_id")
     rep = C.repertoire_pages(h.fetches, h.outcomes)
     chain_rows = C.fallback_extraction(rep).select(F.lit("chain").alias("source"), "run_id")
