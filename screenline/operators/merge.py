@@ -274,3 +274,20 @@ def schedule_churn(snapshots: DataFrame, conformed: DataFrame, key: Sequence[str
     return (pairs.join(dates, pair, "left").join(counts, pair, "left")
             .select("source", *pair, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                        for c in ["dates", "kept", "dropped", "added"]]))
+
+
+def venue_daily_capacity(merged: DataFrame, collapse_ratio: float = 0.5) -> DataFrame:
+    """Per venue and day: screenings and distinct films, against the venue's median day.
+
+    ``usual`` is the exact median of the venue's daily screening counts (one value per day it
+    has rows, so the per-venue list is bounded by the calendar); ``collapsed`` flags days with
+    fewer than ``collapse_ratio`` times that.
+    """
+    daily = (merged.where(F.col("date").isNotNull() & F.col("cinema_name").isNotNull())
+             .groupBy("cinema_name", "date")
+             .agg(F.count(F.lit(1)).alias("screenings"), F.count_distinct("movie_title").alias("films")))
+    usual = daily.groupBy("cinema_name").agg(F.percentile("screenings", 0.5).alias("usual"))
+    return (daily.join(usual, "cinema_name")
+            .select("cinema_name", "date", F.col("screenings").cast("bigint"), F.col("films").cast("bigint"),
+                    F.col("usual").cast("double"),
+                    (F.col("screenings") < F.col("usual") * F.lit(collapse_ratio)).alias("collapsed")))

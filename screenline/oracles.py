@@ -21,6 +21,7 @@ def reference_sql() -> dict[str, str]:
         "merge_report": merge.MERGE_REPORT_SQL,
         "rejected_files": merge.REJECTED_FILES_SQL,
         "schedule_churn": merge.SCHEDULE_CHURN_SQL,
+        "venue_daily_capacity": merge.VENUE_DAILY_CAPACITY_SQL,
         "chain_screening_counts": merge.CHAIN_SCREENING_COUNTS_SQL,
         "latest_snapshot": merge.LATEST_SNAPSHOT_SQL,
         "first_available_snapshot": merge.FIRST_AVAILABLE_SNAPSHOT_SQL,

@@ -75,6 +75,11 @@ def schedule_churn(spark: SparkSession, root: str) -> DataFrame:
     return M.schedule_churn(t.snapshots, M.conformed_rows(t.snapshots, t.snapshot_rows))
 
 
+def venue_daily_capacity(spark: SparkSession, root: str) -> DataFrame:
+    """Per venue and day of the merged rows: screenings, films and whether the day collapsed."""
+    return M.venue_daily_capacity(M.merge_sources(_conformed(spark, root)))
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest chain file and the newest API file, blank or not."""
     return S.latest_snapshot(Tables(spark, root).snapshots)
@@ -404,3 +409,12 @@ SELECT p.source, p.file_path, p.next_file_path, CAST(coalesce(d.n, 0) AS BIGINT)
        CAST(coalesce(c.kept, 0) AS BIGINT) AS kept, CAST(coalesce(c.dropped, 0) AS BIGINT) AS dropped,
        CAST(coalesce(c.added, 0) AS BIGINT) AS added
 FROM pairs p LEFT JOIN dates d USING (file_path, next_file_path) LEFT JOIN counts c USING (file_path, next_file_path)"""
+
+VENUE_DAILY_CAPACITY_SQL = "WITH" + CONFORMED_ROWS_SQL + """,
+daily AS (
+  SELECT cinema_name, date, count(*) AS screenings, count(DISTINCT movie_title) AS films
+  FROM merged WHERE date IS NOT NULL AND cinema_name IS NOT NULL GROUP BY ALL),
+usual AS (SELECT cinema_name, median(screenings) AS usual FROM daily GROUP BY ALL)
+SELECT d.cinema_name, d.date, CAST(d.screenings AS BIGINT) AS screenings, CAST(d.films AS BIGINT) AS films,
+       CAST(u.usual AS DOUBLE) AS usual, d.screenings < u.usual * 0.5 AS collapsed
+FROM daily d JOIN usual u USING (cinema_name)"""
