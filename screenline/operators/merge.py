@@ -291,3 +291,26 @@ def venue_daily_capacity(merged: DataFrame, collapse_ratio: float = 0.5) -> Data
             .select("cinema_name", "date", F.col("screenings").cast("bigint"), F.col("films").cast("bigint"),
                     F.col("usual").cast("double"),
                     (F.col("screenings") < F.col("usual") * F.lit(collapse_ratio)).alias("collapsed")))
+
+
+def title_key(title) -> F.Column:
+    """A title's grouping key: canonical title, lower-cased, punctuation dropped, spaces collapsed."""
+    t = F.lower(T.canonical_title(title))
+    t = F.regexp_replace(t, r"[^\p{L}\p{N}\s]", "")
+    return F.trim(F.regexp_replace(t, r"\s+", " "))
+
+
+def title_alias_groups(merged: DataFrame) -> DataFrame:
+    """Raw titles that share a grouping key with at least one other raw title.
+
+    One row per (key, raw title) with its row count and the number of raw variants of the key;
+    nothing is gathered per group, so a key with many variants spreads like any other.
+    Titles whose key is empty (punctuation only) are left out.
+    """
+    per_title = (merged.where(F.col("movie_title").isNotNull())
+                 .groupBy("movie_title").agg(F.count(F.lit(1)).alias("rows"))
+                 .withColumn("title_key", title_key("movie_title"))
+                 .where(F.col("title_key") != ""))
+    variants = per_title.groupBy("title_key").agg(F.count(F.lit(1)).alias("variants"))
+    return (per_title.join(variants.where(F.col("variants") > 1), "title_key")
+            .select("title_key", "movie_title", F.col("rows").cast("bigint"), F.col("variants").cast("bigint")))

@@ -22,6 +22,7 @@ def reference_sql() -> dict[str, str]:
         "rejected_files": merge.REJECTED_FILES_SQL,
         "schedule_churn": merge.SCHEDULE_CHURN_SQL,
         "venue_daily_capacity": merge.VENUE_DAILY_CAPACITY_SQL,
+        "title_alias_groups": merge.TITLE_ALIAS_GROUPS_SQL,
         "chain_screening_counts": merge.CHAIN_SCREENING_COUNTS_SQL,
         "latest_snapshot": merge.LATEST_SNAPSHOT_SQL,
         "first_available_snapshot": merge.FIRST_AVAILABLE_SNAPSHOT_SQL,

@@ -80,6 +80,11 @@ def venue_daily_capacity(spark: SparkSession, root: str) -> DataFrame:
     return M.venue_daily_capacity(M.merge_sources(_conformed(spark, root)))
 
 
+def title_alias_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Merged titles that differ only by format or language tags, case or punctuation."""
+    return M.title_alias_groups(M.merge_sources(_conformed(spark, root)))
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest chain file and the newest API file, blank or not."""
     return S.latest_snapshot(Tables(spark, root).snapshots)
@@ -418,3 +423,16 @@ usual AS (SELECT cinema_name, median(screenings) AS usual FROM daily GROUP BY AL
 SELECT d.cinema_name, d.date, CAST(d.screenings AS BIGINT) AS screenings, CAST(d.films AS BIGINT) AS films,
        CAST(u.usual AS DOUBLE) AS usual, d.screenings < u.usual * 0.5 AS collapsed
 FROM daily d JOIN usual u USING (cinema_name)"""
+
+TITLE_ALIAS_GROUPS_SQL = "WITH" + CONFORMED_ROWS_SQL + r""",
+per_title AS (
+  SELECT movie_title, count(*) AS n,
+    trim(regexp_replace(regexp_replace(lower(
+      regexp_replace(regexp_replace(regexp_replace(movie_title, '\s+(2d|3d|4dx|imax)\s*$', '', 'i'),
+                                    '\s*\((dubbing|napisy|lektor)\)\s*$', '', 'i'),
+                     '^\s+|\s+$', '', 'g')),
+      '[^\p{L}\p{N}\s]', '', 'g'), '\s+', ' ', 'g')) AS title_key
+  FROM merged WHERE movie_title IS NOT NULL GROUP BY movie_title),
+variants AS (SELECT title_key, count(*) AS v FROM per_title WHERE title_key <> '' GROUP BY title_key)
+SELECT p.title_key, p.movie_title, CAST(p.n AS BIGINT) AS "rows", CAST(v.v AS BIGINT) AS variants
+FROM per_title p JOIN variants v USING (title_key) WHERE v.v > 1"""
