@@ -85,3 +85,22 @@ def test_stream_restarts_from_its_checkpoint(spark, work):
     assert _archive(spark, archive) == EXPECTED
     batches = sorted(os.listdir(staging))
     assert batches == ["batch=0", "batch=1"]
+
+
+def test_fetch_health_versions_replay_identically(spark, tmp_path):
+    from screenline.streaming import fetch_health as FH
+    runs, manifest = str(tmp_path / "runs"), str(tmp_path / "manifest")
+    writer = FH.ManifestWriter(runs, manifest)
+
+    def summaries(rows):
+        return spark.createDataFrame(rows, FH.RUN_SCHEMA)
+
+    d = dt.date(2026, 3, 6)
+    writer(summaries([("a", "listing", d, False, 3, 1, 2, 5, 2, 0)]), 0)
+    # run a gets a late retry (now no errors), run b starts on the same day
+    second = summaries([("a", "listing", d, False, 3, 0, 3, 9, 3, 0), ("b", "listing", d, True, 2, 2, 0, 0, 0, 0)])
+    writer(second, 1)
+    first_result = sorted(tuple(r) for r in FH.latest_manifest(spark, manifest).collect())
+    writer(second, 1)                       # the same batch again, as after a failure
+    again = sorted(tuple(r) for r in FH.latest_manifest(spark, manifest).collect())
+    assert first_result == again == [(d, "listing", "ok", 5, 2, 3, 9, 3, 0)]
