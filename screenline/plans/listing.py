@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from screenline.functions import dates as D
 from screenline.operators import listing as L
+from screenline.session import shared_dir
+from screenline.sinks import writers as W
 from screenline.sources import fetches as Fe
 from screenline.tables import Tables
 
@@ -96,9 +98,15 @@ def zero_screening_entities(spark: SparkSession, root: str) -> DataFrame:
     return L.zero_screening_entities(_pages(spark, root))
 
 
-def quarantine_empty_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Ok listing pages without movie blocks, with their HTML."""
-    return L.quarantine_empty_pages(_pages(spark, root))
+def quarantine_empty_pages(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Ok listing pages without movie blocks, with their HTML, also written by date to ``path``.
+
+    ``path`` defaults to a fresh folder under the shared checkpoint folder; each date's
+    partition is replaced whole, so a re-run writes the same pages again.
+    """
+    pages = L.quarantine_empty_pages(_pages(spark, root)).checkpoint()
+    W.write_partitioned(pages, path or shared_dir(spark, "quarantine"), ["date"])
+    return pages
 
 
 def title_with_fallbacks(spark: SparkSession, root: str) -> DataFrame:

@@ -138,3 +138,11 @@ def test_extract_times_bounds(spark):
                                "t string")
     got = [r[0] for r in df.select(T.extract_times(F.col("t"))).collect()]
     assert got == [["09:30", "10:15"], [], [], ["29:59"], ["10:75"], []]
+
+
+def test_quarantine_written_by_date(spark, root, tmp_path):
+    path = str(tmp_path / "quarantine")
+    listing.quarantine_empty_pages(spark, root, path)
+    listing.quarantine_empty_pages(spark, root, path)
+    back = spark.read.parquet(path)
+    assert back.count() == 1 and back.first()["body"] == EMPTY_PAGE
