@@ -187,10 +187,16 @@ def request_plan(spark: SparkSession, root: str, start: str = PLAN_START) -> Dat
     return Cat.request_plan(Tables(spark, root).source_catalog, start)
 
 
-def typed_screenings(spark: SparkSession, root: str) -> DataFrame:
-    """Typed screening records with their check errors."""
+def typed_screenings(spark: SparkSession, root: str, rejected_path: str | None = None) -> DataFrame:
+    """Typed screening records with their check errors; rejected ones are also written apart.
+
+    Records that fail a check go to ``rejected_path`` (default: a fresh folder under the shared
+    checkpoint folder) with their errors, so they can be inspected without the valid ones.
+    """
     t = Tables(spark, root)
-    return Cat.typed_screenings(S.read_screenings_csv(t.snapshots, t.snapshot_rows))
+    records = Cat.typed_screenings(S.read_screenings_csv(t.snapshots, t.snapshot_rows))
+    Cat.rejected_screenings(records).write.mode("overwrite").parquet(rejected_path or shared_dir(spark, "rejected"))
+    return records
 
 
 # Reference SQL (DuckDB dialect) over the landed tables, used by the tests as an independent
