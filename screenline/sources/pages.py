@@ -138,8 +138,12 @@ def spread(pages: DataFrame, key: str = "fetch_id") -> DataFrame:
     """
     if pages.isStreaming:
         return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
+    try:
+        cores = pages.sparkSession.sparkContext.defaultParallelism
+        partitions = pages.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access (Spark Connect): leave the pages as they lie
+        return pages
+    if partitions >= cores:
         return pages
     return pages.repartition(cores, key)
 
