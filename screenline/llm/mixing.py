@@ -56,7 +56,7 @@ class Classifier:
         return logit / logit.sum(1, keepdims=True)
 
 
-def fit(buckets: list[np.ndarray], domain: np.ndarray, steps: int = 300, decay: float = 1e-3) -> Classifier:
+def fit(buckets: list[np.ndarray], domain: np.ndarray, steps: int = 300, decay: float = 1e-5) -> Classifier:
     """A classifier from each document's buckets and its domain. Without documents there are no domains."""
     names, label = np.unique(domain.astype(str), return_inverse=True)
     if not len(names):
@@ -77,7 +77,7 @@ def fit(buckets: list[np.ndarray], domain: np.ndarray, steps: int = 300, decay:
     known = column[flat] >= 0
     x[row[known], column[flat[known]]] = 1
     y = np.eye(len(names), dtype=np.float32)[label]
-    each = (1 / size[label] / len(names)).astype(np.float32)[:, None]       # domains weigh the same
+    each = np.float32(1 / len(buckets))
     w, b = np.zeros((len(chosen), len(names)), np.float32), np.zeros(len(names), np.float32)
     moments = [np.zeros_like(w), np.zeros_like(w), np.zeros_like(b), np.zeros_like(b)]
     for t in range(1, steps + 1):
