@@ -62,7 +62,7 @@ def parse_timestamp(text) -> Column:
     """ISO timestamp text to TIMESTAMP_NTZ; a trailing Z is ignored, unparseable is null."""
     t = F.regexp_replace(col_of(text), "Z$", "")
     shaped = t.rlike(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$")
-    return F.when(shaped, F.try_to_timestamp(t))
+    return F.when(shaped, t.try_cast("timestamp_ntz"))
 
 
 _ISO_EXT = (r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,]\d{1,6})?)?)?)?"

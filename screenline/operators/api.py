@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from screenline.functions import text as T
 from screenline.functions.dates import wall_clock_time
-from screenline.operators.lookups import lookup_array
 
 
 def dimension_last_wins(films: DataFrame) -> DataFrame:
@@ -27,32 +26,35 @@ def resolve_city(venues: DataFrame, aliases: DataFrame) -> DataFrame:
        returns even when the city is missing;
     4. the lowest-ordered alias contained in the group id, else ``unknown``.
 
-    The aliases travel as one sorted array (a fixed lookup, size-checked), so each venue is
-    tested against them without a nested-loop join.
+    Each distinct name is cut into its substrings once, and those are looked up among the
+    aliases by an equality join.
     """
-    v = venues.withColumn("_al", lookup_array(aliases, "alias_ord", "alias", "city"))
-    name_text = F.lower(F.coalesce("display_name", "name"))
-    s1 = F.get(F.filter("_al", lambda a: name_text.contains(F.lower(a["alias"]))), 0)["city"]
-
+    first = lambda key: aliases.groupBy(key.alias("_key")).agg(F.min_by("city", "alias_ord").alias("_hit"))
+    name_text, group = F.lower(F.coalesce("display_name", "name")), F.lower("group_id")
     last_part = T.strip_ws(F.element_at(F.split("address_text", ","), -1))
-    word = F.element_at(F.split(last_part, r"(?U)\s+"), -1)
-    s2_hit = F.get(F.filter("_al", lambda a: F.lower(a["alias"]) == F.lower(word)), 0)["city"]
-    s2 = F.when((F.col("address_kind") == "string") & (F.coalesce(last_part, F.lit("")) != ""),
-                F.coalesce(s2_hit, F.lower(word)))
-
-    s3_hit = F.get(F.filter("_al", lambda a: a["alias"] == F.col("address_city")), 0)["city"]
-    s3 = F.coalesce(s3_hit, F.lower("address_city"))
-
-    group = F.lower("group_id")
-    s4 = F.coalesce(F.get(F.filter("_al", lambda a: group.contains(F.lower(a["alias"]))), 0)["city"],
-                    F.lit("unknown"))
+    word = F.lower(F.element_at(F.split(last_part, r"(?U)\s+"), -1))
+
+    texts = venues.select(F.explode(F.array(name_text, group)).alias("_key")).where("length(_key) > 0").distinct()
+    cut = F.expr("flatten(transform(sequence(1, length(_key)), i -> "
+                 "transform(sequence(1, length(_key) - i + 1), n -> substring(_key, i, n))))")
+    inside = (texts.select("_key", F.explode(F.array_distinct(cut)).alias("_part"))
+              .join(aliases.select(F.lower("alias").alias("_part"), "alias_ord", "city"), "_part")
+              .groupBy("_key").agg(F.min_by("city", "alias_ord").alias("_hit")))
+    v = venues
+    for name, value, table in (("_s1", name_text, inside), ("_s2", word, first(F.lower("alias"))),
+                               ("_s3", F.col("address_city"), first(F.col("alias"))), ("_s4", group, inside)):
+        v = (v.withColumn("_text", value).join(table.select(F.col("_key").alias("_text"), F.col("_hit").alias(name)), "_text", "left")
+             .drop("_text"))
+    s1, s3 = F.col("_s1"), F.coalesce("_s3", F.lower("address_city"))
+    s2 = F.when((F.col("address_kind") == "string") & (F.coalesce(last_part, F.lit("")) != ""), F.coalesce("_s2", word))
+    s4 = F.coalesce("_s4", F.lit("unknown"))
 
     stage = (F.when(s1.isNotNull(), F.lit(1))
              .when(s2.isNotNull(), F.lit(2))
              .when(F.col("address_kind") == "object", F.lit(3))
              .otherwise(F.lit(4)))
     city = (F.when(stage == 1, s1).when(stage == 2, s2).when(stage == 3, s3).otherwise(s4))
-    return v.withColumn("stage", stage).withColumn("city", city).drop("_al")
+    return v.withColumn("stage", stage).withColumn("city", city).drop("_s1", "_s2", "_s3", "_s4")
 
 
 def city_fallback_venues(resolved: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from screenline.functions import text as T
 from screenline.functions.dates import is_weekend, loose_date
-from screenline.operators.lookups import lookup_array
+from screenline.operators.lookups import bounded_broadcast
 from screenline.operators.merge import DENY_WORDS, KIDS_TITLES
 from screenline.sources.fetches import bodies, ok_requests
 from screenline.sources.pages import parse_pages
@@ -161,8 +161,8 @@ def extract_kids_events(pages: DataFrame, venues: DataFrame) -> DataFrame:
     dated = pages.withColumn("date", loose_date("date_token")).where(is_weekend("date"))
     blocks = dated.select("fetch_id", "date", "run_id", F.posexplode("kid_titles").alias("block_pos", "title"))
     kept = blocks.where(T.contains_any(F.coalesce("title", F.lit("")), KIDS_PAGE_TITLES))
-    with_venues = kept.withColumn("_v", lookup_array(venues, "venue_ord", "city", "slug"))
-    v = with_venues.select("*", F.explode("_v").alias("venue")).drop("_v")
+    listed = venues.select(F.struct(F.col("venue_ord").alias("ord"), "city", "slug").alias("venue"))
+    v = kept.join(bounded_broadcast(listed), F.lit(True))
     t = v.select("*", F.explode(F.array(*[F.lit(x) for x in KIDS_TIMES])).alias("time"))
     return t.select(
         "fetch_id", F.col("block_pos").cast("int"), F.col("venue.ord").alias("venue_ord"), "time", "date",

@@ -1,8 +1,8 @@
-"""Lookup tables joined to facts: size-checked broadcasts and lookup arrays."""
+"""Lookup tables joined to facts: size-checked broadcasts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookups at most this many rows are broadcast; larger ones join by shuffle.
@@ -18,16 +18,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def lookup_array(df: DataFrame, order: str, *fields: str, max_rows: int = MAX_BROADCAST_ROWS) -> Column:
-    """A lookup table as one sorted array of structs, as a scalar subquery column.
-
-    Used where each fact row tests every lookup entry (substring matches against aliases),
-    so the entries travel once with the plan instead of through a nested-loop join. The
-    subquery fails at run time if the lookup outgrows ``max_rows``.
-    """
-    arr = F.array_sort(F.collect_list(F.struct(F.col(order).alias("ord"), *[F.col(f) for f in fields])))
-    guarded = F.when(F.count(F.lit(1)) <= max_rows, arr).otherwise(
-        F.raise_error(F.lit(f"lookup table exceeds {max_rows} rows")))
-    return df.select(guarded.alias("lookup")).scalar()

@@ -88,17 +88,19 @@ class Node:
 
 
 # One markup token: a comment, a declaration, a processing instruction, an end tag, or a start
-# tag with its attribute text (quoted values may hold ">").
+# tag with its attribute text. Only after "=" does a quote open a value, which may hold ">".
 _TOKEN = re.compile(r"""<!--.*?(?:--!?>|\Z)|<![^>]*>|<\?[^>]*>|</([a-zA-Z][^\t\n\r\f />]*)[^>]*>"""
-                    r"""|<([a-zA-Z][^\t\n\r\f />]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+                    r"""|<([a-zA-Z][^\t\n\r\f />]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)>""", re.S)
 _ATTR = re.compile(r"""([^\s/>][^\s/=>]*)(?:\s*=+\s*("[^"]*"|'[^']*'|(?!['"])[^>\s]*))?""")
 # Elements whose content is raw text up to their end tag.
 _RAW_TEXT = {"script": re.compile(r"</script\s*>", re.I), "style": re.compile(r"</style\s*>", re.I)}
 
 
-def _attributes(text: str) -> dict:
-    attrs = {}
+def _attributes(text: str) -> tuple[dict, bool]:
+    """The attributes, and whether a slash after them closes the element (one inside an unquoted value doesn't)."""
+    attrs, end = {}, 0
     for m in _ATTR.finditer(text):
+        end = m.end()
         key, value = m.group(1).lower(), m.group(2)
         if value is None:
             value = ""
@@ -108,7 +110,7 @@ def _attributes(text: str) -> dict:
             value = unescape(value)
         if key not in attrs:
             attrs[key] = value
-    return attrs
+    return attrs, "/" in text[end:]
 
 
 def parse(html: str) -> Node:
@@ -122,8 +124,10 @@ def parse(html: str) -> Node:
     root = Node("#root", {}, None)
     stack = [root]
     pos, n = 0, len(html)
+    # No tag ends after the last ">", so none is looked for there.
+    last = html.rfind(">") + 1
     while True:
-        m = _TOKEN.search(html, pos)
+        m = _TOKEN.search(html, pos, max(pos, last))
         if m is None:
             if pos < n:
                 stack[-1].children.append(unescape(html[pos:]))
@@ -131,6 +135,8 @@ def parse(html: str) -> Node:
         if m.start() > pos:
             stack[-1].children.append(unescape(html[pos:m.start()]))
         pos = m.end()
+        if html.startswith("<!--", m.start()) and not m.group().endswith(("-->", "--!>")):
+            return root
         end_name, start_name = m.group(1), m.group(2)
         if end_name is not None:
             tag = end_name.lower()
@@ -141,7 +147,8 @@ def parse(html: str) -> Node:
         elif start_name is not None:
             tag = start_name.lower()
             rest = m.group(3)
-            node = Node(tag, _attributes(rest), stack[-1])
+            attrs, closed = _attributes(rest)
+            node = Node(tag, attrs, stack[-1])
             stack[-1].append(node)
             if tag in _RAW_TEXT:
                 close = _RAW_TEXT[tag].search(html, pos)
@@ -149,7 +156,7 @@ def parse(html: str) -> Node:
                 if body_end > pos:
                     node.children.append(html[pos:body_end])
                 pos = close.end() if close else n
-            elif tag not in VOID and not rest.rstrip().endswith("/"):
+            elif tag not in VOID and not closed:
                 stack.append(node)
 
 

@@ -152,7 +152,8 @@ def parse_pages(pages: DataFrame, keep: Sequence[str] = ("fetch_id",), body: str
                 kind: str = "kind") -> DataFrame:
     """Parse each page body by its kind (listing, repertoire, kids) into nested raw records.
 
-    ``keep`` columns pass through unchanged; fields a kind does not produce are null.
+    ``keep`` columns pass through unchanged; fields a kind does not produce are null. A missing
+    body is an empty page.
     """
     _ship_by_value()
     keep = list(keep)
@@ -168,7 +169,7 @@ def parse_pages(pages: DataFrame, keep: Sequence[str] = ("fetch_id",), body: str
             columns = {name: [] for name, _ in field_types}
             for html, k in zip(bodies, kinds):
                 parser = PARSERS.get(k)
-                parsed = parser(html) if (parser and html is not None) else {}
+                parsed = parser(html or "") if parser else {}
                 for name in columns:
                     columns[name].append(parsed.get(name))
             arrays = [batch.column(c) for c in keep]

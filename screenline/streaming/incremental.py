@@ -20,6 +20,8 @@ No watermark is needed: the state is the archive, so no row is ever too late.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as St
@@ -127,9 +129,13 @@ def republish(staged: DataFrame, published_path: str) -> None:
 
 
 class IncrementalMerge:
-    """The ``foreachBatch`` body, bound to the archive, staging and published folders."""
+    """The ``foreachBatch`` body, bound to the archive, staging and published folders.
+
+    ``snapshots`` is the table of landed files, or a function that reads it anew for every batch.
+    Rows whose file isn't listed yet wait beside the staging folder and join the next batch.
+    """
 
-    def __init__(self, snapshots: DataFrame, archive_path: str, staging_path: str,
+    def __init__(self, snapshots: DataFrame | Callable[[SparkSession], DataFrame], archive_path: str, staging_path: str,
                  published_path: str | None = None):
         self.snapshots = snapshots
         self.archive_path = archive_path
@@ -140,9 +146,15 @@ class IncrementalMerge:
         spark = batch.sparkSession
         staged_path = f"{self.staging_path}/batch={batch_id}"
         if not _path_exists(spark, f"{staged_path}/_SUCCESS"):
+            snapshots = self.snapshots(spark) if callable(self.snapshots) else self.snapshots
+            waiting = f"{self.staging_path}-waiting/batch="
+            if _path_exists(spark, f"{waiting}{batch_id - 1}/_SUCCESS"):
+                batch = batch.unionByName(spark.read.schema(batch.schema).parquet(f"{waiting}{batch_id - 1}"))
             batch = batch.persist()
+            files = snapshots.select("file_path").distinct()
+            batch.join(files, "file_path", "left_anti").select(*batch.columns).write.mode("overwrite").parquet(f"{waiting}{batch_id}")
             archived = archive_partitions(read_archive(spark, self.archive_path), touched_dates(batch))
-            fold_batch(batch, archived, self.snapshots).write.mode("overwrite").parquet(staged_path)
+            fold_batch(batch, archived, snapshots).write.mode("overwrite").parquet(staged_path)
             batch.unpersist()
         staged = changed_dates(spark.read.schema(STAGED_SCHEMA).parquet(staged_path))
         W.write_partitioned(staged.select(*ARCHIVE_COLUMNS), self.archive_path, ["date"])
@@ -150,7 +162,8 @@ class IncrementalMerge:
             republish(staged, self.published_path)
 
 
-def start_incremental_merge(spark: SparkSession, landing_path: str, snapshots: DataFrame, archive_path: str,
+def start_incremental_merge(spark: SparkSession, landing_path: str,
+                            snapshots: DataFrame | Callable[[SparkSession], DataFrame], archive_path: str,
                             checkpoint_path: str, staging_path: str, published_path: str | None = None,
                             available_now: bool = True, max_files_per_trigger: int | None = None
                             ) -> StreamingQuery:

@@ -104,3 +104,13 @@ def test_fetch_health_versions_replay_identically(spark, tmp_path):
     writer(second, 1)                       # the same batch again, as after a failure
     again = sorted(tuple(r) for r in FH.latest_manifest(spark, manifest).collect())
     assert first_result == again == [(d, "listing", "ok", 5, 2, 3, 9, 3, 0)]
+
+
+def test_rows_wait_for_their_file_to_be_listed(spark, work, tmp_path):
+    listed = spark.read.parquet(f"{work}/snapshots.parquet")
+    known = ["b.csv"]
+    merge = I.IncrementalMerge(lambda s: listed.where(listed.file_path.isin(known)), f"{tmp_path}/archive", f"{tmp_path}/staging")
+    merge(_batch(spark, LISTING_ROWS), 0)
+    known.append("a.csv")
+    merge(_batch(spark, CHAIN_ROWS), 1)
+    assert _archive(spark, f"{tmp_path}/archive") == EXPECTED
