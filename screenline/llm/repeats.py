@@ -27,11 +27,15 @@ RUN = 60_000                  # suffixes per sorted run
 BYTES_PER_PART = 24 << 20     # text whose suffixes meet in one merge
 BATCH = 4 << 20               # bytes of repeated suffixes that are checked at once
 
-PACKED = pa.Codec("zstd", compression_level=7)
 _FACTOR = 0x5851F42D4C957F2D
 _BYTE = np.random.default_rng(13).integers(0, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def packer() -> pa.Codec:
+    """Compression of the runs; made where it is used, as it can't travel with a task."""
+    return pa.Codec("zstd", compression_level=7)
+
+
 def rolling(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of ``data[i:i + length]`` for every ``i``."""
     n = len(data)
@@ -93,13 +97,13 @@ def encode_run(suffixes: list[bytes]) -> bytes:
     shared = [0, *(common(a, b, 0) for a, b in zip(suffixes, suffixes[1:]))]
     head = np.array([shared[: len(suffixes)], [len(s) for s in suffixes]], np.int32)
     body = head.tobytes() + b"".join(s[k:] for s, k in zip(suffixes, shared))
-    return len(suffixes).to_bytes(4, "little") + len(body).to_bytes(8, "little") + PACKED.compress(body, asbytes=True)
+    return len(suffixes).to_bytes(4, "little") + len(body).to_bytes(8, "little") + packer().compress(body, asbytes=True)
 
 
 def decode_run(run: bytes) -> Iterator[tuple[int, bytes]]:
     """``(bytes shared with the suffix before, suffix)`` in order."""
     n, size = int.from_bytes(run[:4], "little"), int.from_bytes(run[4:12], "little")
-    body = PACKED.decompress(run[12:], size, asbytes=True)
+    body = packer().decompress(run[12:], size, asbytes=True)
     head = np.frombuffer(body, np.int32, 2 * n).tolist()
     at, suffix = 8 * n, b""
     for shared, length in zip(head[:n], head[n:]):
@@ -169,7 +173,7 @@ def _runs(length: int, parts: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part], pa.int64())] + [pa.array([v], pa.binary()) for v in (
                         encode_run([k[0] for k in keys]), np.array([len(k[1]) for k in keys], np.int32).tobytes(),
-                        PACKED.compress(before, asbytes=True), np.array([len(p) for p in places], np.int32).tobytes(),
+                        packer().compress(before, asbytes=True), np.array([len(p) for p in places], np.int32).tobytes(),
                         np.array([x for p in places for x in p], np.int64).tobytes())],
                     names=["part", "suffixes", "before_sizes", "before", "counts", "places"])
             held.clear()
@@ -211,7 +215,7 @@ def _find(length: int):
         before, places = [], []
         for row in rows.select(["before_sizes", "before", "counts", "places"]).to_pylist():
             cut = np.concatenate([[0], np.cumsum(np.frombuffer(row["before_sizes"], np.int32))])
-            before.append((cut, PACKED.decompress(row["before"], int(cut[-1]), asbytes=True)))
+            before.append((cut, packer().decompress(row["before"], int(cut[-1]), asbytes=True)))
             cut = np.concatenate([[0], np.cumsum(np.frombuffer(row["counts"], np.int32))])
             places.append((cut, np.frombuffer(row["places"], np.int64).reshape(-1, 2)))
         out, group, held, size, next_ = [], [], [], 0, [0] * len(places)
