@@ -22,7 +22,7 @@ from screenline.llm.tables import written
 from screenline.llm.words import hashes, in_slices, owner, texts_of, word_ids
 from screenline.tables import read_table
 
-SLICE = 8 << 20
+SLICE = 3 << 20
 SAMPLE = 1_500            # training texts that the subword model learns from, at most
 WORDS_PER_SHARD = 1_000_000
 
