@@ -23,7 +23,7 @@ from screenline.llm.words import in_slices, texts_of
 from screenline.tables import read_table
 
 MARKER = "▁"
-SLICE = 8 << 20
+SLICE = 4 << 20
 UNKNOWN_PENALTY = 10.0
 
 
