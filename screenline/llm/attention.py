@@ -130,17 +130,25 @@ def log_probabilities(model: Model, starts: np.ndarray, ids: np.ndarray, batch:
     place = np.arange(WINDOW)
     pieces, places, query, key, value, out, head, bias = model.weights
     both = np.hstack([query / np.float32(np.sqrt(WIDTH)), key, value])
-    causal = np.tril(np.ones((WINDOW, WINDOW), np.float32))
+    causal, ones = np.tril(np.ones((WINDOW, WINDOW), np.float32)), np.ones((batch, WINDOW, 1), np.float32)
+    # The class bias is a factor of the summed exponentials, so the logits need no addition.
+    share, own = np.exp(bias), model.within + bias[model.group]
     for a in range(0, len(text), batch):
         t, at = text[a:a + batch], begin[a:a + batch, None] + place
         inside = (at < n[t][:, None]) & (at >= fresh[a:a + batch, None])
         here = np.minimum(opens[t][:, None] + at, len(line) - 2)
         x = pieces[line[here]] + places
-        q, k, v = np.split(x @ both, 3, axis=2)
-        weight = np.exp(q @ k.transpose(0, 2, 1)) * causal
-        h = x[inside] + ((weight @ v) / weight.sum(2, keepdims=True))[inside] @ out
-        logit = h @ head + bias
+        q, k, v = np.split((x.reshape(-1, WIDTH) @ both).reshape(len(t), WINDOW, -1), 3, axis=2)
+        weight = q @ k.transpose(0, 2, 1)
+        np.exp(weight, weight)
+        weight *= causal
+        # A column of ones beside the values gives each row's total weight in the same product.
+        mixed = (weight @ np.concatenate([v, ones[: len(t)]], axis=2))[inside]
+        h = x[inside] + (mixed[:, :-1] / mixed[:, -1:]) @ out
+        logit = h @ head
         then = line[here[inside] + 1]
-        found = logit[np.arange(len(then)), model.group[then]] - np.log(np.exp(logit).sum(1)) + model.within[then]
+        found = logit[np.arange(len(then)), model.group[then]] + own[then]
+        np.exp(logit, logit)
+        found -= np.log(logit @ share)
         total += np.bincount(np.broadcast_to(t[:, None], inside.shape)[inside], found, len(n))
     return total

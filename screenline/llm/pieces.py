@@ -155,7 +155,8 @@ def segment(units: pa.Array, vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray]
 
     # Best score up to each position, one step per position inside the units.
     local = target - at[:-1][unit[source]]
-    order = np.lexsort((source, target, local))
+    # One number per edge sorts by place in the unit, then end, then start: faster than three keys.
+    order = np.argsort((local * (n + 1) + target) * (depth + 5) - (target - source))
     source, target, piece, local = source[order], target[order], piece[order], local[order]
     gain = np.where(piece < 0, vocab.unknown, vocab.score[piece])
     first = np.flatnonzero(np.r_[True, target[1:] != target[:-1]]) if len(target) else np.zeros(0, np.int64)
