@@ -66,17 +66,25 @@ def listing_collection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _chain_rows(t: Tables, outcomes: DataFrame) -> DataFrame:
-    """Rule rows for the dates the chain run requested, then page rows, then kids rows."""
+    """Rule rows for the dates the chain run requested, then page rows, then kids rows.
+
+    ``order`` holds each row's place within its batch: rule or page first, then the positions in it.
+    """
     requested = (t.fetches.where(F.col("source") == "chain")
                  .select("run_id", loose_date("date_token").alias("date")).where(F.col("date").isNotNull())
                  .distinct())
     rules = C.expand_event_rules(t.event_rules).join(requested, "date")
     pages = C.fallback_extraction(C.repertoire_pages(t.fetches, outcomes))
     kids = C.extract_kids_events(C.kids_pages(t.fetches, outcomes), t.chain_venues)
-    cols = ["run_id", *C.CHAIN_COLUMNS]
-    return (rules.select(F.lit(0).alias("batch"), *cols)
-            .unionByName(pages.select(F.lit(1).alias("batch"), *cols))
-            .unionByName(kids.select(F.lit(2).alias("batch"), *cols)))
+
+    def placed(rows: DataFrame, batch: int, *places) -> DataFrame:
+        order = F.array(*[F.col(c).cast("bigint") if isinstance(c, str) else c for c in places])
+        return rows.select(F.lit(batch).alias("batch"), order.alias("order"), "run_id", *C.CHAIN_COLUMNS)
+
+    time = F.replace("time", F.lit(":"), F.lit("")).cast("bigint")
+    return (placed(rules, 0, "rule_ord", "date_pos", "cinema_pos", "time_pos")
+            .unionByName(placed(pages, 1, "fetch_id", "pos_a", "pos_b"))
+            .unionByName(placed(kids, 2, "fetch_id", "block_pos", "venue_ord", time)))
 
 
 def _with_run_time(rows: DataFrame, fetches: DataFrame, source: str) -> DataFrame:
@@ -90,13 +98,16 @@ def _with_run_time(rows: DataFrame, fetches: DataFrame, source: str) -> DataFram
     return rows.join(started, "run_id", "left")
 
 
-def chain_collection(spark: SparkSession, root: str) -> DataFrame:
-    """Chain job: rule, repertoire (with embedded-state fallback) and kids rows, one CSV per run."""
+def chain_collection(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Chain job: rule, repertoire (with embedded-state fallback) and kids rows, one CSV per run.
+
+    The files go to ``out/csv``; ``out`` defaults to a fresh folder under the shared checkpoint folder.
+    """
     t = Tables(spark, root)
     outcomes = Fe.fetch_outcomes(t.fetches)
     rows = _with_run_time(_chain_rows(t, outcomes), t.fetches, "chain").checkpoint()
-    W.write_csv_per_group(rows, f"{shared_dir(spark, 'chain')}/csv", "run_id", CHAIN_CSV, order=["batch"])
-    return rows.drop("scraped_at")
+    W.write_csv_per_group(rows, f"{out or shared_dir(spark, 'chain')}/csv", "run_id", CHAIN_CSV, order=["batch", "order"])
+    return rows.drop("scraped_at", "order")
 
 
 def _api_rows(t: Tables, outcomes: DataFrame) -> DataFrame:
@@ -161,7 +172,7 @@ def write_source_snapshots(spark: SparkSession, root: str, out: str) -> None:
     W.write_csv_per_group(dated(_flat_csv_rows(L.flatten_schedules(pages)), "listing"), f"{out}/listing", "run_id",
                           LISTING_CSV, order=["order"], dated_by="file_date")
     chain = _with_run_time(_chain_rows(t, outcomes), t.fetches, "chain")
-    W.write_csv_per_group(dated(chain, "chain"), f"{out}/chain", "run_id", CHAIN_CSV, order=["batch"],
+    W.write_csv_per_group(dated(chain, "chain"), f"{out}/chain", "run_id", CHAIN_CSV, order=["batch", "order"],
                           dated_by="file_date")
     api = _api_rows(t, outcomes).withColumn("order", F.struct("fetch_id", "pos", "venue_pos"))
     W.write_csv_per_group(dated(api, "api"), f"{out}/api", "run_id", API_CSV, order=["order"], dated_by="file_date")

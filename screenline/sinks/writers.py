@@ -40,7 +40,7 @@ def write_csv_per_group(df: DataFrame, path: str, group: str, columns: Sequence[
     parts = ([dated_by] if dated_by else []) + [group]
     extra = [c for c in order if c not in columns and c not in parts]
     (df.select(*parts, *columns, *extra)
-     .repartition(group).sortWithinPartitions(group, *order)
+     .repartition(group).sortWithinPartitions(*parts, *order)
      .select(*parts, *columns)
      .write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*parts).csv(path))
 
