@@ -7,6 +7,7 @@ while a step costs as much as there are classes.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,17 +16,27 @@ WINDOW = 32          # pieces that a prediction sees at most, with itself
 STRIDE = 24          # pieces that each further window scores
 WIDTH = 16
 CLASSES = 128
+SIGNS = 24           # random directions that tell which ids come before an id
+BATCH = 48           # windows per training step, at least
 
 
-def classes(flat: np.ndarray, size: int, seed: int = 3) -> np.ndarray:
-    """A class for each of ``size`` ids: ids that follow similar ids, in groups of similar weight."""
-    rng = np.random.default_rng(seed)
-    count = np.bincount(flat, minlength=size)
-    before = np.zeros((size, 24))
-    signs = rng.normal(size=(size, 24))
-    for k in range(24):
-        before[:, k] = np.bincount(flat[1:], signs[flat[:-1], k], size)
-    before /= np.sqrt(count + 1)[:, None]
+def tally(flat: np.ndarray, size: int) -> np.ndarray:
+    """``size`` rows: how often each id occurs in ``flat``, and the sums of random signs of the ids before it.
+
+    Tallies of several sequences add up to that of all.
+    """
+    signs = np.random.default_rng(3).normal(size=(size, SIGNS))
+    out = np.empty((size, 1 + SIGNS))
+    out[:, 0] = np.bincount(flat, minlength=size)
+    for k in range(SIGNS):
+        out[:, 1 + k] = np.bincount(flat[1:], signs[flat[:-1], k], size)
+    return out
+
+
+def classes(tallied: np.ndarray) -> np.ndarray:
+    """A class for each tallied id: ids that follow similar ids, in groups of similar weight."""
+    size, count = len(tallied), tallied[:, 0]
+    before = tallied[:, 1:] / np.sqrt(count + 1)[:, None]
     out = np.zeros(size, np.int64)
     groups = [np.arange(size)]
     while len(groups) < CLASSES:          # split the heaviest group along its widest direction
@@ -70,21 +81,26 @@ def _forward(weights: list[np.ndarray], seen: np.ndarray):
     return x, q, k, v, weight, mixed, h, logit
 
 
-def train(flat: np.ndarray, size: int, steps: int = 1200, batch: int = 48, seed: int = 9) -> Model:
-    """A model from one sequence of ids below ``size - 1``, texts separated by ``size - 1``."""
+def untrained(tallied: np.ndarray, seed: int = 9) -> Model:
+    """A model with classes and probabilities within them from a tally, and random weights."""
     rng = np.random.default_rng(seed)
-    group = classes(flat, size) if len(flat) > 1 else np.arange(size) % CLASSES
-    count = np.bincount(flat, minlength=size) + 0.1
-    within = np.log(count / np.bincount(group, count, CLASSES)[group])
+    size = len(tallied)
+    group = classes(tallied) if tallied[:, 0].sum() > 1 else np.arange(size) % CLASSES
+    count = tallied[:, 0] + 0.1
+    share = np.bincount(group, count, CLASSES)
     init = lambda *shape: rng.normal(0, 0.2, shape).astype(np.float32)
     weights = [init(size, WIDTH), init(WINDOW, WIDTH), *(init(WIDTH, WIDTH) for _ in range(4)), init(WIDTH, CLASSES), np.zeros(CLASSES, np.float32)]
-    share = np.bincount(group, count, CLASSES)
-    weights[7][:] = np.log(share / share.sum())
+    weights[7][:] = np.log(np.maximum(share, 1e-9) / share.sum())
+    return Model(weights, group, np.log(count / share[group]))
+
+
+def descend(model: Model, batches: Iterable[np.ndarray]) -> int:
+    """Trains the weights in place, a step for each batch of rows of ``WINDOW + 1`` ids; returns the number of steps."""
+    weights, group, t = model.weights, model.group, 0
     first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
     scale = np.float32(np.sqrt(WIDTH))
-    for t in range(1, steps + 1 if len(flat) > WINDOW + 1 else 1):
-        at = rng.integers(0, len(flat) - WINDOW, batch)[:, None] + np.arange(WINDOW + 1)
-        seen, then = flat[at[:, :-1]], group[flat[at[:, 1:]]]
+    for t, rows in enumerate(batches, 1):
+        seen, then = rows[:, :-1], group[rows[:, 1:]]
         pieces, places, query, key, value, out, head, bias = weights
         x, q, k, v, weight, mixed, h, logit = _forward(weights, seen)
         p = np.exp(logit)
@@ -106,7 +122,15 @@ def train(flat: np.ndarray, size: int, steps: int = 1200, batch: int = 48, seed:
             m += np.float32(0.1) * (g - m)
             s += np.float32(0.01) * (g * g - s)
             w -= np.float32(0.01 / (1 - 0.9 ** t)) * m / (np.sqrt(s / np.float32(1 - 0.99 ** t)) + np.float32(1e-8))
-    return Model(weights, group, within)
+    return t
+
+
+def train(flat: np.ndarray, size: int, steps: int = 1200, seed: int = 9) -> Model:
+    """A model from one sequence of ids below ``size - 1``, texts separated by ``size - 1``."""
+    rng = np.random.default_rng(seed)
+    model = untrained(tally(flat, size))
+    descend(model, (flat[rng.integers(0, len(flat) - WINDOW, BATCH)[:, None] + np.arange(WINDOW + 1)] for _ in range(steps)))
+    return model
 
 
 def log_probabilities(model: Model, starts: np.ndarray, ids: np.ndarray, batch: int = 256) -> np.ndarray:

@@ -3,11 +3,15 @@
 Texts are read once: each slice of a few megabytes keeps its distinct words and how often every
 document uses them. The words' counts are summed in shards of the hash range and travel back to
 the slices as arrays, one entry per slice and word, so even the most frequent word stays small.
+
+The subword model learns from every training text. Its piece statistics are summed over all tasks;
+its weights are trained in rounds, in which each task goes on from the same weights over its own
+texts and the results are averaged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,10 @@ from screenline.llm.words import hashes, in_slices, owner, texts_of, word_ids
 from screenline.tables import read_table
 
 SLICE = 3 << 20
-SAMPLE = 1_500            # training texts that the subword model learns from, at most
+STEPS = 1_200             # training steps of the subword model, at least; small corpora are read repeatedly
+WIDEST = 256              # windows per training step, at most
+ROUNDS = 6                # how often the tasks' weights are averaged
+PARTS = 16                # pieces in which arrays are summed over the tasks
 WORDS_PER_SHARD = 1_000_000
 
 
@@ -37,29 +44,104 @@ def subwords(texts: pa.Array, vocab: pieces.Vocabulary) -> tuple[np.ndarray, np.
     return starts, ids, words, ends[starts], spelled
 
 
-def learn(docs: DataFrame, vocab: pieces.Vocabulary, sample: int = SAMPLE) -> attention.Model:
-    """A subword model from ``docs(doc_id, text)``; beyond ``sample`` rows, those with the smallest hash of their id."""
-    chosen = (docs.where("doc_id is not null").select("doc_id", F.xxhash64("doc_id").alias("order")).distinct()
-              .orderBy("order", "doc_id").limit(sample).select("doc_id"))
-
+def summed(rows: DataFrame, fold: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None]) -> np.ndarray | None:
+    """The sum of the flat arrays that ``fold`` makes of each task's rows, in the order of the tasks; None if there are none."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = fold(batches)
+        if found is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int64()), pa.array([TaskContext.get().partitionId()] * PARTS, pa.int64()),
+                                              pa.array([x.tobytes() for x in np.array_split(found, PARTS)], pa.binary())], names=["part", "task", "sums"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py()) for x in rows.sort_by("task")["sums"])
+        return pa.table({"part": rows["part"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+    found = rows.mapInArrow(run, "part long, task long, sums binary").groupBy("part").applyInArrow(add, "part long, sums binary").collect()
+    return np.concatenate([np.frombuffer(r.sums) for r in sorted(found, key=lambda r: r.part)]) if found else None
+
+
+def _pieces(batch: pa.RecordBatch, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(starts, ids, held_out)`` of each slice in ``batch``."""
+    kind = np.min_scalar_type(end)
+    for ids, sizes, held in zip(*(batch.column(c) for c in ("pieces", "piece_sizes", "held_out"))):
+        yield (np.concatenate([[0], np.cumsum(np.frombuffer(sizes.as_py(), np.int64))]), np.frombuffer(ids.as_py(), kind).astype(np.int64),
+               np.array(held.as_py(), bool))
+
+
+def _lines(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[np.ndarray]:
+    """The training texts of each slice as one sequence, with ``end`` before and after each."""
+    for batch in batches:
+        for starts, ids, held in _pieces(batch, end):
+            if not held.all():
+                yield np.concatenate([[end], *(x for i in np.flatnonzero(~held) for x in (ids[starts[i]:starts[i + 1]], [end]))]).astype(np.int64)
+
+
+def learn(slices: DataFrame, end: int, steps: int = STEPS) -> attention.Model:
+    """A subword model from all texts of ``slices`` that are not held out, each piece predicted at least once."""
+    texts = slices.select("pieces", "piece_sizes", "held_out")
+    window = attention.WINDOW
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
+        total = None
+        for line in _lines(batches, end):
+            found = np.append(attention.tally(line, end + 1), -(-(len(line) - 1) // window))
+            total = found if total is None else total + found
+        return total
+
+    found = summed(texts, count)
+    if found is None:
+        return attention.untrained(np.zeros((end + 1, 1 + attention.SIGNS)))
+    model, windows = attention.untrained(found[:-1].reshape(end + 1, -1)), int(found[-1])
+    batch = min(WIDEST, max(attention.BATCH, windows // max(1, steps)))
+    passes = max(1, -(-steps * batch // windows))
+
+    def descent(turn: int, model: attention.Model):
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            """Batches of windows; over all rounds each window comes ``passes`` times."""
+            left = np.zeros((0, window + 1), np.int64)
+            for i, line in enumerate(_lines(batches, end)):
+                # A sequence shorter than a window goes round, from its last end to its first text.
+                line = np.resize(line[:-1], max(len(line), window + 1))
+                at = np.minimum(np.arange(0, len(line) - 1, window), len(line) - 1 - window)
+                order = np.random.default_rng(i).permutation(len(at) * passes)[turn::ROUNDS] % len(at)
+                left = np.concatenate([left, line[at[order][:, None] + np.arange(window + 1)]])
+                full = len(left) // batch * batch
+                yield from left[:full].reshape(-1, batch, window + 1)
+                left = left[full:]
+            if len(left):
+                yield left
+
+        def run(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
+            own = attention.Model([w.copy() for w in model.weights], model.group, model.within)
+            done = attention.descend(own, rows(batches))
+            return np.concatenate([[1.0], *(w.reshape(-1) for w in own.weights)]) * done if done else None
+
+        return run
+
+    for turn in range(ROUNDS):
+        total = summed(texts, descent(turn, model))
+        if total is not None:
+            cuts = np.cumsum([w.size for w in model.weights])[:-1]
+            flat = (total[1:] / total[0]).astype(np.float32)
+            model = attention.Model([x.reshape(w.shape) for x, w in zip(np.split(flat, cuts), model.weights)], model.group, model.within)
+    return model
+
+
+def _with_scores(model: attention.Model):
+    """The slices with the subword model's score of each document instead of its pieces."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text"):
-            _, _, _, starts, ids = subwords(texts_of(batch), vocab)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([ids[a:b].astype(np.int32).tobytes() for a, b in zip(starts, starts[1:])], pa.binary())],
-                                             names=["doc_id", "ids"])
+        for batch in batches:
+            scores = [(attention.log_probabilities(model, starts, ids) / np.log(10)).tobytes() for starts, ids, _ in _pieces(batch, model.end)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in KEPT), pa.array(scores, pa.binary())], names=[*KEPT, "scores"])
 
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(run, "doc_id long, ids binary").orderBy("doc_id", "ids").toPandas()
-    end = np.array([len(vocab.text)])
-    texts = [part for text in found.ids for part in (np.frombuffer(text, np.int32), end)]
-    return attention.train(np.concatenate([end, *texts]).astype(np.int64), len(vocab.text) + 1)
+    return run
 
 
-def _slices(vocab: pieces.Vocabulary, model: attention.Model):
-    """One row per slice: its documents, their scores, its sorted distinct words and who uses them how often."""
+def _slices(vocab: pieces.Vocabulary):
+    """One row per slice: its documents, their pieces, its sorted distinct words and who uses them how often."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, batch in enumerate(in_slices(batches, "text", SLICE)):
             starts, ids, words, piece_starts, piece_ids = subwords(texts_of(batch), vocab)
-            score = attention.log_probabilities(model, piece_starts, piece_ids) / np.log(10)
             hashed, at = np.unique(hashes(words), return_inverse=True)
             ids = at[ids] if len(ids) else ids
             used, times = np.unique(owner(starts) * max(1, len(hashed)) + ids, return_counts=True)
@@ -70,15 +152,18 @@ def _slices(vocab: pieces.Vocabulary, model: attention.Model):
                 (TaskContext.get().partitionId() << 32) + i, len(hashed), int(learned.sum() + train.sum()), int(train.sum()))] + [
                 pa.array([v], pa.binary()) for v in (
                     hashed.tobytes(), learned.tobytes(), np.bincount(user, minlength=len(starts) - 1).astype(np.int32).tobytes(),
-                    word.astype(np.int32).tobytes(), times.astype(np.int32).tobytes(), np.diff(starts).tobytes(), score.tobytes())] + [
+                    word.astype(np.int32).tobytes(), times.astype(np.int32).tobytes(), np.diff(starts).tobytes(),
+                    piece_ids.astype(np.min_scalar_type(len(vocab.text))).tobytes(), np.diff(piece_starts).astype(np.int64).tobytes())] + [
                 pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())), pa.array([(~train).tolist()], pa.list_(pa.bool_()))],
-                names=["slice", "n_words", "train_tokens", "train_docs", "words", "learned", "users", "used", "times", "sizes", "scores", "doc_ids", "held_out"])
+                names=["slice", "n_words", "train_tokens", "train_docs", "words", "learned", "users", "used", "times", "sizes", "pieces",
+                       "piece_sizes", "doc_ids", "held_out"])
 
     return run
 
 
 SLICES = ("slice long, n_words long, train_tokens long, train_docs long, words binary, learned binary, users binary, used binary, "
-          "times binary, sizes binary, scores binary, doc_ids array<long>, held_out array<boolean>")
+          "times binary, sizes binary, pieces binary, piece_sizes binary, doc_ids array<long>, held_out array<boolean>")
+KEPT = ["slice", "users", "used", "times", "sizes", "doc_ids", "held_out"]
 
 
 def _deal(shards: int):
@@ -132,24 +217,25 @@ def _score(tokens: int, kinds: int, ends: int):
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def score_texts(docs: DataFrame, model_path: str, sample: int = SAMPLE) -> DataFrame:
+def score_texts(docs: DataFrame, model_path: str, steps: int = STEPS) -> DataFrame:
     """One row of ``SCORES`` for each row of ``docs(doc_id, text, held_out)``.
 
     Tokens are the white-space separated words with A-Z in lower case and one end per text; null
     texts have the end only. Both models learn from the rows that are not ``held_out``.
     ``base_score`` is the log10 probability of the tokens by their counts with one added;
-    ``score`` is that of the subword model. A word's count is kept by a 64-bit hash.
+    ``score`` is that of the subword model, which takes at least ``steps`` training steps. A word's
+    count is kept by a 64-bit hash.
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     vocab = pieces.load(model_path)
-    model = learn(docs.where("not held_out"), vocab, sample)
-    slices = written(docs.mapInArrow(_slices(vocab, model), SLICES), "text-slices")
+    slices = written(docs.mapInArrow(_slices(vocab), SLICES), "text-slices")
+    model = learn(slices, len(vocab.text), steps)
     words, tokens, ends = (int(v or 0) for v in slices.agg(F.sum("n_words"), F.sum("train_tokens"), F.sum("train_docs")).first())
     shards = max(1, -(-words // WORDS_PER_SHARD))
     dealt = slices.select("slice", "words", "learned").mapInArrow(_deal(shards), "shard long, slice long, words binary, learned binary")
     counts = written(dealt.groupBy("shard").applyInArrow(_count, "shard long, slice long, known long, counts binary"), "word-counts")
     kinds = int(counts.agg(F.sum("known")).first()[0] or 0) + int(ends > 0)
-    kept = slices.select("slice", "users", "used", "times", "sizes", "scores", "doc_ids", "held_out")
+    kept = slices.select(*KEPT, "pieces", "piece_sizes").mapInArrow(_with_scores(model), slices.select(*KEPT).schema.add("scores", "binary"))
     return kept.groupBy("slice").cogroup(counts.groupBy("slice")).applyInArrow(_score(tokens, kinds, ends), SCORES)
 
 

@@ -30,6 +30,14 @@ def test_counts_match_plain_version(spark, monkeypatch):
         assert math.isclose(r.base_score, want[r.doc_id][3], rel_tol=1e-9) and r.score < 0
 
 
+def test_subword_model_counts_every_training_text(spark):
+    last = {r.id for r in spark.range(2000).orderBy(F.xxhash64("id"), "id").collect()[1500:]}
+    rows = [(i, "zebra" if i in last else "plain words", False) for i in range(2000)] + [(5000, "zebra", True), (5001, "quartz", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    score = {r.doc_id: r.score for r in scoring.score_texts(docs, pieces.default_model()).where("held_out").collect()}
+    assert score[5000] > -1.5 and score[5000] > score[5001] + 2
+
+
 def test_empty_table(spark):
     assert scoring.score_texts(spark.createDataFrame([], "doc_id long, text string, held_out boolean"), pieces.default_model()).collect() == []
 
