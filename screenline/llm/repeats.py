@@ -5,6 +5,9 @@ hash of a short gram form one record; equal windows have equal grams, so only th
 start at these grams are sorted. Tasks write sorted runs in which each suffix keeps what differs
 from the one before it. Runs are merged by a loser tree that carries the known common prefixes and
 compares bytes only after them, and neighbours that share a gram are checked for equal windows.
+
+Grams that very many records share would fill one task. Their windows are dealt by a hash of the
+whole window instead, each once per slice of text, so they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,9 @@ SLICE = 1 << 20
 RUN = 60_000                  # suffixes per sorted run
 BYTES_PER_PART = 24 << 20     # text whose suffixes meet in one merge
 BATCH = 4 << 20               # bytes of repeated suffixes that are checked at once
+FREQUENT = 20_000             # records of one gram, above which its windows are dealt by themselves
+COUNTED = 16                  # one in so many records is counted to find these grams
+WINDOWS_PER_SHARD = 2_000_000
 
 _FACTOR = 0x5851F42D4C957F2D
 _BYTE = np.random.default_rng(13).integers(0, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -154,8 +161,104 @@ def merge(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, int, b
             node //= 2
 
 
-def _runs(length: int, parts: int):
-    """Sorted runs of a task's records, one row per run and part.
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(data, at, row)`` of each slice: text ``i`` is ``data[at[i]:at[i + 1]]`` and stands in ``row[i]``."""
+    for batch in in_slices(batches, "text", SLICE):
+        texts = texts_of(batch)
+        _, offsets, body = texts.buffers()
+        at = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+        yield np.frombuffer(body or b"", np.uint8)[at[0]:at[-1]], at - at[0], batch.column("row").to_numpy()
+
+
+def frequent_grams(keyed: DataFrame, length: int) -> frozenset[bytes]:
+    """The grams of about ``FREQUENT`` records or more in ``keyed(row, text)``. They only decide how work is dealt."""
+    every = COUNTED
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data, at, row in _cut(batches):
+            text, first, _, gram = records(data, at, length)
+            chosen = gram[mix(row[text].view(np.uint64) + first.astype(np.uint64)) % np.uint64(every) == 0]
+            raw = data.tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([raw[g:g + GRAM] for g in chosen.tolist()], pa.binary())], names=["gram"])
+
+    found = keyed.select("row", "text").mapInArrow(run, "gram binary").groupBy("gram").count().where(F.col("count") * every >= FREQUENT)
+    return frozenset(bytes(r.gram) for r in found.collect())
+
+
+def _windows(length: int, frequent: frozenset[bytes]):
+    """One row per slice: the records of frequent grams and the hashes of all their windows, in order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, (data, at, row) in enumerate(_cut(batches)):
+            text, first, last, gram = records(data, at, length)
+            raw = data.tobytes()
+            chosen = np.array([raw[g:g + GRAM] in frequent for g in gram.tolist()], bool)
+            if chosen.any():
+                text, first, size = text[chosen], first[chosen], (last - first + 1)[chosen]
+                start = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([(TaskContext.get().partitionId() << 32) + i]), pa.array([len(start)])] + [
+                        pa.array([x.tobytes()], pa.binary()) for x in (row[text], first - at[text], size, rolling(data, length)[start])],
+                    names=["slice", "n", "rows", "firsts", "sizes", "hashes"])
+
+    return run
+
+
+def _deal(shards: int):
+    """A slice's distinct windows by shard of the hash range, and whether they occur in it more than once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        borders = np.array([(k << 64) // shards for k in range(1, shards)], np.uint64)
+        for batch in batches:
+            for name, hashed in zip(batch.column("slice").to_pylist(), batch.column("hashes").to_pylist()):
+                kinds, count = np.unique(np.frombuffer(hashed, np.uint64), return_counts=True)
+                cuts = np.searchsorted(kinds, borders)
+                part = lambda x: pa.array([v.tobytes() for v in np.split(x, cuts)], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(range(shards), pa.int64()), pa.array([name] * shards, pa.int64()), part(kinds), part(count > 1)],
+                                                 names=["shard", "slice", "hashes", "many"])
+
+    return run
+
+
+def _again(rows: pa.Table) -> pa.Table:
+    """For every slice those of its windows in a shard that occur more than once anywhere."""
+    parts = [np.frombuffer(x, np.uint64) for x in rows["hashes"].to_pylist()]
+    kinds, at, count = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    again = count > 1
+    again[at[np.frombuffer(b"".join(rows["many"].to_pylist()), bool)]] = True
+    masks = np.split(again[at], np.cumsum([len(p) for p in parts])[:-1])
+    return pa.table({"slice": rows["slice"], "again": pa.array([p[m].tobytes() for p, m in zip(parts, masks)], pa.binary())})
+
+
+def _covered(length: int):
+    """What the repeated windows of each record cover; they all hold its gram, so it is one stretch."""
+    def run(rows: pa.Table, again: pa.Table) -> pa.Table:
+        out = [np.zeros((0, 3), np.int64)]
+        known = np.frombuffer(b"".join(again["again"].to_pylist()), np.uint64)
+        for row in rows.to_pylist():
+            where, first, size = (np.frombuffer(row[c], np.int64) for c in ("rows", "firsts", "sizes"))
+            start = np.cumsum(size) - size
+            found = np.flatnonzero(np.isin(np.frombuffer(row["hashes"], np.uint64), known))
+            low, high = np.searchsorted(found, start), np.searchsorted(found, start + size)
+            some = high > low
+            a, b = found[low[some]] - start[some], found[high[some] - 1] - start[some]
+            out.append(np.column_stack([where[some], first[some] + a, first[some] + b + length]))
+        found = np.concatenate(out)
+        return pa.table({"row": found[:, 0], "first": found[:, 1], "end": found[:, 2]})
+
+    return run
+
+
+def frequent_stretches(keyed: DataFrame, length: int, frequent: frozenset[bytes]) -> DataFrame:
+    """``(row, first, end)``: what repeated windows with one of the ``frequent`` grams cover."""
+    slices = written(keyed.select("row", "text").mapInArrow(_windows(length, frequent), "slice long, n long, rows binary, firsts binary, sizes binary, hashes binary"),
+                     "frequent-windows")
+    shards = max(1, -(-(slices.agg(F.sum("n")).first()[0] or 0) // WINDOWS_PER_SHARD))
+    again = (slices.select("slice", "hashes").mapInArrow(_deal(shards), "shard long, slice long, hashes binary, many binary")
+             .groupBy("shard").applyInArrow(_again, "slice long, again binary"))
+    return slices.groupBy("slice").cogroup(again.groupBy("slice")).applyInArrow(_covered(length), "row long, first long, end long")
+
+
+def _runs(length: int, parts: int, frequent: frozenset[bytes]):
+    """Sorted runs of a task's records without those of ``frequent`` grams, one row per run and part.
 
     Records with the same bytes are written once, with all their places.
     """
@@ -178,14 +281,11 @@ def _runs(length: int, parts: int):
                     names=["part", "suffixes", "before_sizes", "before", "counts", "places"])
             held.clear()
 
-        for batch in in_slices(batches, "text", SLICE):
-            texts = texts_of(batch)
-            _, offsets, body = texts.buffers()
-            at = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-            data = np.frombuffer(body or b"", np.uint8)[at[0]:at[-1]]
-            at, raw, row = at - at[0], data.tobytes(), batch.column("row").to_numpy()
+        for data, at, row in _cut(batches):
+            raw = data.tobytes()
             for text, first, last, gram in zip(*(x.tolist() for x in records(data, at, length))):
-                held.setdefault((raw[gram:last + length], raw[first:gram]), []).append((row[text], first - at[text]))
+                if raw[gram:gram + GRAM] not in frequent:
+                    held.setdefault((raw[gram:last + length], raw[first:gram]), []).append((row[text], first - at[text]))
             if len(held) > RUN:
                 yield from flush()
         yield from flush()
@@ -267,9 +367,13 @@ def drop_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Data
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("doc"), F.col(f"`{text}`").alias("text"))
     keyed = whole.withColumn("row", F.xxhash64("doc"))
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    runs = keyed.select("row", "text").mapInArrow(_runs(length, max(1, -(-size // BYTES_PER_PART))),
+    frequent = frequent_grams(keyed, length)
+    runs = keyed.select("row", "text").mapInArrow(_runs(length, max(1, -(-size // BYTES_PER_PART)), frequent),
                                                   "part long, suffixes binary, before_sizes binary, before binary, counts binary, places binary")
-    found = written(runs.groupBy("part").applyInArrow(_find(length), "row long, first long, end long"), "repeated-stretches")
+    found = runs.groupBy("part").applyInArrow(_find(length), "row long, first long, end long")
+    if frequent:
+        found = found.union(frequent_stretches(keyed, length, frequent))
+    found = written(found, "repeated-stretches")
     stretches = found.groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("stretches")).select(
         F.col("row").alias("of"), F.col("stretches.first").alias("firsts"), F.col("stretches.end").alias("ends"))
     joined = keyed.join(stretches, F.col("row") == F.col("of"), "left").select("doc.*", F.col("firsts").alias("_firsts"), F.col("ends").alias("_ends"))

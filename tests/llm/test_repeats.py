@@ -30,6 +30,22 @@ def test_matches_every_window(spark, monkeypatch):
     assert sum(r[1] > 0 for r in got.values()) > 25
 
 
+def test_frequent_phrase_is_dealt_by_window(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FREQUENT", 12)
+    monkeypatch.setattr(repeats, "COUNTED", 1)
+    monkeypatch.setattr(repeats, "WINDOWS_PER_SHARD", 900)
+    rnd = random.Random(6)
+    prose = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n))
+    phrase, passage = prose(150), prose(260)
+    texts = [prose(200) + phrase + prose(200) for _ in range(30)] + [prose(90) + passage + prose(90) for _ in range(20)]
+    texts += [texts[0][100:420], texts[1], prose(300) * 2, "x" * 700, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    frequent = repeats.frequent_grams(docs.selectExpr("doc_id as row", "text"), 200)
+    assert any(g.decode() in phrase for g in frequent) and any(g.decode() in passage for g in frequent)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.drop_repeats(docs).collect()}
+    assert got == dict(enumerate(plain(texts, 200)))
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "some text of which two rows are made " * 9
     docs = spark.createDataFrame([(1, text[:250]), (1, text[:250])], "doc_id long, text string")
