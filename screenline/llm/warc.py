@@ -55,12 +55,14 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str =
     html = F.coalesce(F.col("html"), F.lit(""))
     sized = pages.select("page_id", F.regexp_replace("url", r"[\r\n]", "").alias("url"), html.alias("html"), F.octet_length(html).alias("size"),
                          base32_sha1(html).alias("digest"))
-    first = written(sized.where(F.col("size") >= min_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
-                    .where("n > 1").drop("n"), "repeated-payloads")
-    identity = lambda kind, page: F.concat(
-        F.lit("<urn:sha1:"), F.sha1(F.concat_ws("\n", F.lit(kind), page.cast("string"), F.col("digest"))), F.lit(">"))
+    first = written(sized.where(F.col("size") >= min_bytes).groupBy("digest")
+                    .agg(F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("page"), F.count(F.lit(1)).alias("n"))
+                    .where("n > 1").select("digest", F.col("page.page_id").alias("first"), F.col("page.url").alias("first_url")), "repeated-payloads")
+    identity = lambda kind, page="page_id", url="url": F.concat(
+        F.lit("<urn:sha1:"), F.sha1(F.concat_ws("\n", F.lit(kind), F.to_json(F.struct(F.col(page).alias("page"), F.col(url).alias("url"))), F.col("digest"))),
+        F.lit(">"))
     again = F.coalesce(F.col("first") < F.col("page_id"), F.col("first").isNotNull() & F.col("page_id").isNull())
-    main, original = identity("response", F.col("page_id")), identity("response", F.col("first"))
+    main, original = identity("response"), identity("response", "first", "first_url")
     common = [("WARC-Date", F.lit(date)), ("WARC-Target-URI", F.col("url"))]
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "), F.col("size").cast("string"), F.lit(END + END))
     answer = [*common, ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))), ("Content-Type", F.lit("application/http;msgtype=response"))]
@@ -71,11 +73,11 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str =
                      F.when(again, F.concat(F.lit("refers-to-page: "), F.col("first").cast("string"), F.lit(END))).otherwise(""))
     beside = [*common, ("WARC-Concurrent-To", main)]
     records = F.array(
-        _record("request", identity("request", F.col("page_id")), [*beside, ("Content-Type", F.lit("application/http;msgtype=request"))], get),
+        _record("request", identity("request"), [*beside, ("Content-Type", F.lit("application/http;msgtype=request"))], get),
         F.when(again, _record("revisit", main, [*answer, ("WARC-Refers-To", original), (
             "WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))], http))
         .otherwise(_record("response", main, answer, F.concat(http, F.col("html")))),
-        _record("metadata", identity("metadata", F.col("page_id")), [*beside, ("Content-Type", F.lit("application/warc-fields"))], notes))
+        _record("metadata", identity("metadata"), [*beside, ("Content-Type", F.lit("application/warc-fields"))], notes))
     (sized.join(first, "digest", "left").select(F.explode(records).alias("value")).write
      .option("lineSep", END + END).option("compression", "gzip").option("maxRecordsPerFile", 3 * CAPTURES_PER_FILE).text(path))
 

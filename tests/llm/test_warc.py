@@ -30,6 +30,16 @@ def test_payload_and_links(spark, tmp_path):
     assert found == {"r": ("r", "q", "m"), "x": (None, "x", None)}
 
 
+def test_equal_pages_at_other_addresses_are_captures_of_their_own(spark, tmp_path):
+    pages = [(None, "http://a.example/", "same"), (None, "http://b.example/", "same"), (4, "http://c.example/", "same"), (4, "http://d.example/", "same"),
+             (4, "http://d.example/", "same")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/a")
+    found = warc.assemble(warc.read_records(spark, f"{tmp_path}/a")).collect()
+    assert sorted(r.response.target_uri for r in found) == [f"http://{x}.example/" for x in "abcd"]
+    original = next(r.capture_id for r in found if r.response.target_uri == "http://c.example/")
+    assert {r.response.refers_to for r in found if r.response.record_type == "revisit"} == {original}
+
+
 def test_no_pages(spark, tmp_path):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     assert warc.archived_pages(spark, str(tmp_path)).collect() == []
