@@ -184,14 +184,13 @@ def mixed(docs: DataFrame, labels: DataFrame, kept: dict[str, float] = TOKENS_KE
     """The mixture: every document as often as its rate says, with its columns unchanged.
 
     The fraction of a rate is drawn by the hash of the document's id, so a run repeats itself.
-    Rates within ``near`` of a whole number are that number: documents that belong clearly to a
-    domain on target stay exactly once.
+    Rates less than ``near`` below one are one: documents that belong clearly to a domain on target
+    stay.
     """
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text")
     rows = document_rates(packed, labels, kept)
-    whole = F.round("rate")
     drawn = F.floor(F.col("rate") + F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20))
-    copies = F.when(F.abs(F.col("rate") - whole) <= near, whole).otherwise(drawn).cast("int")
+    copies = F.when(F.col("rate").between(1 - near, 1), 1).otherwise(drawn).cast("int")
     return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
 

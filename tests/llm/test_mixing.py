@@ -42,6 +42,12 @@ def test_mixture_keeps_columns(spark):
     assert len(set(ids)) == len(ids) and {i for i in range(300) if i % 3} == set(ids)
 
 
+def test_small_share_of_a_domain_is_drawn(spark):
+    docs = corpus(spark)
+    kept = mixing.mixed(docs, docs.select("doc_id", F.col("truth").alias("domain")), {"x": 0.05})
+    assert 3 <= kept.where("truth = 'x'").count() <= 20
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, domain string")
