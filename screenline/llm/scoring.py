@@ -30,6 +30,7 @@ SLICE = 3 << 20
 STEPS = 1_200             # training steps of the subword model, at least; small corpora are read repeatedly
 WIDEST = 256              # windows per training step, at most
 ROUNDS = 6                # how often the tasks' weights are averaged
+BYTES_PER_TASK = 8 << 20  # of piece ids that a task learns from, at least: each task passes on whole arrays
 PARTS = 16                # pieces in which arrays are summed over the tasks
 WORDS_PER_SHARD = 1_000_000
 
@@ -78,7 +79,8 @@ def _lines(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[np.ndarray]:
 
 def learn(slices: DataFrame, end: int, steps: int = STEPS) -> attention.Model:
     """A subword model from all texts of ``slices`` that are not held out, each piece predicted at least once."""
-    texts = slices.select("pieces", "piece_sizes", "held_out")
+    size = slices.agg(F.sum(F.octet_length("pieces"))).first()[0] or 0
+    texts = slices.select("pieces", "piece_sizes", "held_out").coalesce(max(1, -(-size // BYTES_PER_TASK)))
     window = attention.WINDOW
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
