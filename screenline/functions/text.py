@@ -95,12 +95,12 @@ def attribute_language(attributes, title) -> Column:
             .otherwise(F.lit("")))
 
 
-def classify_chain(name) -> Column:
-    """Multikino, Cinema City or Helios by the first contained (case-sensitive); else Inne."""
-    name = col_of(name)
+def classify_chain(name, ignore_case: bool = False) -> Column:
+    """Multikino, Cinema City or Helios by the first contained (case-sensitive by default); else Inne."""
+    name = F.lower(col_of(name)) if ignore_case else col_of(name)
     expr = None
     for chain in CHAINS:
-        cond = F.coalesce(name.contains(chain), F.lit(False))
+        cond = F.coalesce(name.contains(chain.lower() if ignore_case else chain), F.lit(False))
         expr = F.when(cond, F.lit(chain)) if expr is None else expr.when(cond, F.lit(chain))
     return expr.otherwise(F.lit(OTHER_CHAIN))
 
@@ -117,11 +117,11 @@ def first_short_time(text) -> Column:
 
 
 def extract_times(text) -> Column:
-    """Every word-bounded ``H:MM``/``HH:MM`` (hours up to 29, any two-digit minutes), padded to five.
+    """Every word-bounded ``H:MM``/``HH:MM`` (hours up to 29, minutes up to 59), padded to five.
 
     Word boundaries follow Unicode, so a time glued to a letter such as ``ż9:30`` is not one.
     """
-    found = F.regexp_extract_all(col_of(text), F.lit(r"(?U)\b([0-2]?[0-9]:[0-9]{2})\b"), 1)
+    found = F.regexp_extract_all(col_of(text), F.lit(r"(?U)\b([0-2]?[0-9]:[0-5][0-9])\b"), 1)
     return F.transform(found, lambda t: F.lpad(t, 5, "0"))
 
 
@@ -142,6 +142,16 @@ def city_slug(city) -> Column:
     return F.translate(F.lower(strip_ws(city)), POLISH_LETTERS + " ", ASCII_LETTERS + "-")
 
 
+def padded_time(time) -> Column:
+    """The time as written, with a leading zero before a one-digit hour."""
+    return F.regexp_replace(col_of(time), "^([0-9]):", "0$1:")
+
+
+def film_of(title) -> Column:
+    """A film's name across feeds: the canonical title in lower case, null if nothing is left."""
+    return blank_to_null(F.lower(canonical_title(title)))
+
+
 def title_case_words(text: Column) -> Column:
     """Python-style title case of space-separated words (``initcap``)."""
     return F.initcap(text)

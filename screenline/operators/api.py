@@ -9,6 +9,9 @@ from screenline.functions import text as T
 from screenline.functions.dates import wall_clock_time
 
 
+PIECE = 200      # characters by which a venue name is cut to look for aliases
+
+
 def dimension_last_wins(films: DataFrame) -> DataFrame:
     """One film per (run, id): the last occurrence wins, later payloads over earlier ones."""
     return (films.where(F.col("film_id").isNotNull())
@@ -26,23 +29,27 @@ def resolve_city(venues: DataFrame, aliases: DataFrame) -> DataFrame:
        returns even when the city is missing;
     4. the lowest-ordered alias contained in the group id, else ``unknown``.
 
-    Each distinct name is cut into its substrings once, and those are looked up among the
-    aliases by an equality join.
+    Each distinct name is cut into short overlapping pieces, and those into the substrings that are
+    as long as some alias; an equality join finds the aliases among them. The work grows with the
+    length of a name, and its pieces carry a digest instead of the name.
     """
     first = lambda key: aliases.groupBy(key.alias("_key")).agg(F.min_by("city", "alias_ord").alias("_hit"))
     name_text, group = F.lower(F.coalesce("display_name", "name")), F.lower("group_id")
     last_part = T.strip_ws(F.element_at(F.split("address_text", ","), -1))
     word = F.lower(F.element_at(F.split(last_part, r"(?U)\s+"), -1))
 
-    texts = venues.select(F.explode(F.array(name_text, group)).alias("_key")).where("length(_key) > 0").distinct()
-    cut = F.expr("flatten(transform(sequence(1, length(_key)), i -> "
-                 "transform(sequence(1, length(_key) - i + 1), n -> substring(_key, i, n))))")
-    inside = (texts.select("_key", F.explode(F.array_distinct(cut)).alias("_part"))
-              .join(aliases.select(F.lower("alias").alias("_part"), "alias_ord", "city"), "_part")
-              .groupBy("_key").agg(F.min_by("city", "alias_ord").alias("_hit")))
+    digest = lambda text: F.sha2(text, 256)
+    texts = venues.select(F.explode(F.array(name_text, group)).alias("_text")).where("length(_text) > 0").distinct()
+    sized = texts.withColumn("_sizes", aliases.agg(F.collect_set(F.length(F.lower("alias")))).scalar())
+    pieces = sized.select(digest("_text").alias("_key"), "_sizes", F.explode(F.expr(
+        f"transform(sequence(1, length(_text), {PIECE}), at -> substring(_text, at, {PIECE} + array_max(_sizes)))")).alias("_piece"))
+    inside = (pieces.select("_key", F.explode(F.array_distinct(F.expr(
+        "flatten(transform(_sizes, n -> transform(sequence(1, greatest(1, length(_piece) - n + 1)), i -> substring(_piece, i, n))))"))).alias("_part"))
+        .join(aliases.select(F.lower("alias").alias("_part"), "alias_ord", "city"), "_part")
+        .groupBy("_key").agg(F.min_by("city", "alias_ord").alias("_hit")))
     v = venues
-    for name, value, table in (("_s1", name_text, inside), ("_s2", word, first(F.lower("alias"))),
-                               ("_s3", F.col("address_city"), first(F.col("alias"))), ("_s4", group, inside)):
+    for name, value, table in (("_s1", digest(name_text), inside), ("_s2", word, first(F.lower("alias"))),
+                               ("_s3", F.col("address_city"), first(F.col("alias"))), ("_s4", digest(group), inside)):
         v = (v.withColumn("_text", value).join(table.select(F.col("_key").alias("_text"), F.col("_hit").alias(name)), "_text", "left")
              .drop("_text"))
     s1, s3 = F.col("_s1"), F.coalesce("_s3", F.lower("address_city"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,46 @@ def request_plan(catalog: DataFrame, start, n: int = REQUEST_DAYS) -> DataFrame:
         (F.col("city_pos") * n + F.col("offset") + 1).cast("bigint").alias("request_ord"))
 
 
+def newest_venue_ids(venues: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Distinct venue ids of the newest run whose API payload lists venues (ties: greatest run id)."""
+    payloads = outcomes.where("kind = 'venues'").select("run_id", "request_ord", "fetched_at")
+    newest = (venues.join(payloads, ["run_id", "request_ord"])
+              .agg(F.max(F.struct("fetched_at", "run_id")).alias("run")).select("run.run_id"))
+    return venues.join(newest, "run_id", "left_semi").select("venue_id").where("venue_id is not null").distinct()
+
+
+def feed_request_plan(catalog: DataFrame, chain_venues: DataFrame, venue_ids: DataFrame, start, n: int = REQUEST_DAYS) -> DataFrame:
+    """All requests of the next chain and API runs for ``n`` days from ``start`` (a date or a date column).
+
+    Each enabled feed asks for its venue pages or showtimes by venue and day, and once for what holds for
+    all venues. Disabled or missing feeds give no rows; a request that is listed twice is made once.
+    """
+    first = start if isinstance(start, F.Column) else F.lit(start).cast("date")
+    bases = (catalog.where("enabled").select(F.col("name").alias("source"), "base_url", first.alias("start"))
+             .withColumn("day", F.explode(date_sequence("start", n))))
+    chain, api = bases.where("source = 'chain'"), bases.where("source = 'api'")
+    none, text = F.lit(None).cast("string"), lambda d: F.date_format(d, "yyyy-MM-dd")
+
+    def requests(rows: DataFrame, kind: str, date, *path, city=none, venue=none) -> DataFrame:
+        url = F.concat_ws("/", "base_url", *[F.lit(p) if isinstance(p, str) else p for p in path])
+        return rows.select("source", F.lit(kind).alias("kind"), city.alias("city"), venue.alias("venue_id"), F.col(date).alias("date"), url.alias("url"))
+
+    def for_each(rows: DataFrame, venues: DataFrame) -> DataFrame:
+        """Every venue with the feed's address and days, which travel with it as one small array."""
+        days = rows.groupBy("source", "base_url").agg(F.collect_list("day").alias("days"))
+        return venues.withColumn("feed", days.select(F.struct("source", "base_url", "days")).scalar()).select("*", "feed.*").withColumn("day", F.explode("days"))
+
+    once, until = api.where("day = start"), text(F.date_add("start", n))
+    city, slug, venue = F.col("city"), F.col("slug"), F.col("venue_id")
+    plans = [
+        requests(for_each(chain, chain_venues.select("city", "slug")), "repertoire", "day", city, slug, "repertuar", city=city, venue=slug),
+        requests(chain, "kids", "day", "helios-dla-dzieci"),
+        requests(once, "venues", "start", "cinemas/with-event/until", until),
+        requests(once, "films", "start", "films/until", until),
+        requests(for_each(api, venue_ids), "events", "day", "film-events/in-cinema", venue, "at-date", text("day"), venue=venue)]
+    return reduce(DataFrame.unionByName, plans).dropDuplicates(["kind", "url", "date"])
+
+
 ERROR_CHECKS = [("missing_title", "movie_title"), ("missing_cinema", "cinema_name"), ("missing_city", "city")]
 
 

@@ -7,7 +7,7 @@ statements live beside the queries they state, in :mod:`screenline.plans`.
 
 from __future__ import annotations
 
-from screenline.plans import api, chain, jobs, listing, merge, publish
+from screenline.plans import api, archive, chain, demand, jobs, listing, merge, publish
 
 
 def reference_sql() -> dict[str, str]:
@@ -74,4 +74,9 @@ def reference_sql() -> dict[str, str]:
         "write_daily_archive": publish.WRITE_DAILY_ARCHIVE_SQL,
         "daily_merge": publish.DAILY_MERGE_SQL,
         "merge_and_publish": publish.MERGE_AND_PUBLISH_SQL,
+        "backfill_archive": archive.BACKFILL_ARCHIVE_SQL,
+        "publish_merged_days": archive.PUBLISH_MERGED_DAYS_SQL,
+        "seat_sales_history": demand.SEAT_SALES_HISTORY_SQL,
+        "seat_demand_by_slot": demand.SEAT_DEMAND_BY_SLOT_SQL,
+        "film_weekly_chart": demand.FILM_WEEKLY_CHART_SQL,
     }

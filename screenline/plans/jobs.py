@@ -198,6 +198,15 @@ def request_plan(spark: SparkSession, root: str, start: str = PLAN_START) -> Dat
     return Cat.request_plan(Tables(spark, root).source_catalog, start)
 
 
+def feed_request_plan(spark: SparkSession, root: str, start: str | None = None) -> DataFrame:
+    """The requests of the next chain and API runs; they start on the day of the newest response by default."""
+    t = Tables(spark, root)
+    outcomes = Fe.fetch_outcomes(t.fetches)
+    ids = Cat.newest_venue_ids(SA.api_venues(t.fetches, outcomes), outcomes)
+    first = start or t.fetches.agg(F.to_date(F.max("fetched_at"))).scalar()
+    return Cat.feed_request_plan(t.source_catalog, t.chain_venues, ids, first)
+
+
 def typed_screenings(spark: SparkSession, root: str, rejected_path: str | None = None) -> DataFrame:
     """Typed screening records with their check errors; rejected ones are also written apart.
 

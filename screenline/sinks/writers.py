@@ -63,6 +63,20 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
+def append_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add ``df`` to a partitioned table without touching the files it has."""
+    df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def read_or_start(start: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """The table at ``path``; if nothing was written there yet, it begins as a copy of ``start``."""
+    spark = start.sparkSession
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    if not written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(written):
+        write_partitioned(start, path, partition_by)
+    return spark.read.schema(start.schema).parquet(path).select(*start.columns)
+
+
 def write_daily_archive(merged: DataFrame, path: str) -> None:
     """Each merged date's archive partition, columns in the fixed order (no availability or links).
 

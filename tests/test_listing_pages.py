@@ -137,7 +137,7 @@ def test_extract_times_bounds(spark):
     df = spark.createDataFrame([("9:30, 10:15",), ("ż9:30",), ("10:15ą",), ("29:59 30:00",), ("10:75",), ("12:345",)],
                                "t string")
     got = [r[0] for r in df.select(T.extract_times(F.col("t"))).collect()]
-    assert got == [["09:30", "10:15"], [], [], ["29:59"], ["10:75"], []]
+    assert got == [["09:30", "10:15"], [], [], ["29:59"], [], []]
 
 
 def test_quarantine_written_by_date(spark, root, tmp_path):
