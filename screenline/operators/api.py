@@ -105,5 +105,7 @@ def api_screenings(events: DataFrame, venues_with_city: DataFrame, films_raw: Da
         "run_id")
 
 
+ROW_ORDER = ["fetch_id", "pos", "venue_pos"]
+
 SCREENING_COLUMNS = ["fetch_id", "pos", "venue_pos", "date", "city", "movie_title", "cinema_name", "time",
                      "format", "language", "event_type", "availability", "booking_url", "scraped_at"]

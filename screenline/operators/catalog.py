@@ -34,6 +34,14 @@ def request_plan(catalog: DataFrame, start, n: int = REQUEST_DAYS) -> DataFrame:
         (F.col("city_pos") * n + F.col("offset") + 1).cast("bigint").alias("request_ord"))
 
 
+def request_url(kind: str, city="city", venue="venue_id", date="date") -> F.Column:
+    """Address of a dated request: a city's listing page, a venue's programme or its API showtimes."""
+    day = F.date_format(date, "yyyy-MM-dd")
+    path = {"listing": [city, day], "repertoire": [city, venue, F.lit("repertuar")],
+            "events": [F.lit("film-events/in-cinema"), venue, F.lit("at-date"), day]}
+    return F.concat_ws("/", "base_url", *path[kind])
+
+
 def newest_venue_ids(venues: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Distinct venue ids of the newest run whose API payload lists venues (ties: greatest run id)."""
     payloads = outcomes.where("kind = 'venues'").select("run_id", "request_ord", "fetched_at")
@@ -52,10 +60,9 @@ def feed_request_plan(catalog: DataFrame, chain_venues: DataFrame, venue_ids: Da
     bases = (catalog.where("enabled").select(F.col("name").alias("source"), "base_url", first.alias("start"))
              .withColumn("day", F.explode(date_sequence("start", n))))
     chain, api = bases.where("source = 'chain'"), bases.where("source = 'api'")
-    none, text = F.lit(None).cast("string"), lambda d: F.date_format(d, "yyyy-MM-dd")
+    none = F.lit(None).cast("string")
 
-    def requests(rows: DataFrame, kind: str, date, *path, city=none, venue=none) -> DataFrame:
-        url = F.concat_ws("/", "base_url", *[F.lit(p) if isinstance(p, str) else p for p in path])
+    def requests(rows: DataFrame, kind: str, date: str, url: F.Column, city=none, venue=none) -> DataFrame:
         return rows.select("source", F.lit(kind).alias("kind"), city.alias("city"), venue.alias("venue_id"), F.col(date).alias("date"), url.alias("url"))
 
     def for_each(rows: DataFrame, venues: DataFrame) -> DataFrame:
@@ -63,14 +70,15 @@ def feed_request_plan(catalog: DataFrame, chain_venues: DataFrame, venue_ids: Da
         days = rows.groupBy("source", "base_url").agg(F.collect_list("day").alias("days"))
         return venues.withColumn("feed", days.select(F.struct("source", "base_url", "days")).scalar()).select("*", "feed.*").withColumn("day", F.explode("days"))
 
-    once, until = api.where("day = start"), text(F.date_add("start", n))
+    once, until = api.where("day = start"), F.date_format(F.date_add("start", n), "yyyy-MM-dd")
     city, slug, venue = F.col("city"), F.col("slug"), F.col("venue_id")
+    at = lambda path, *rest: F.concat_ws("/", "base_url", F.lit(path), *rest)
     plans = [
-        requests(for_each(chain, chain_venues.select("city", "slug")), "repertoire", "day", city, slug, "repertuar", city=city, venue=slug),
-        requests(chain, "kids", "day", "helios-dla-dzieci"),
-        requests(once, "venues", "start", "cinemas/with-event/until", until),
-        requests(once, "films", "start", "films/until", until),
-        requests(for_each(api, venue_ids), "events", "day", "film-events/in-cinema", venue, "at-date", text("day"), venue=venue)]
+        requests(for_each(chain, chain_venues.select("city", "slug")), "repertoire", "day", request_url("repertoire", city, slug), city, slug),
+        requests(chain, "kids", "day", at("helios-dla-dzieci")),
+        requests(once, "venues", "start", at("cinemas/with-event/until", until)),
+        requests(once, "films", "start", at("films/until", until)),
+        requests(for_each(api, venue_ids), "events", "day", request_url("events", date="day"), venue=venue)]
     return reduce(DataFrame.unionByName, plans).dropDuplicates(["kind", "url", "date"])
 
 

@@ -15,6 +15,9 @@ from screenline.functions.dates import day_name, loose_date
 from screenline.sources.fetches import bodies, ok_requests
 from screenline.sources.pages import parse_pages
 
+# Places of a flat row: its request, then block, venue and badge on the page.
+ROW_ORDER = ["request_ord", "block_pos", "venue_pos", "badge_pos"]
+
 REQUEST_FIELDS = ["fetch_id", "source", "run_id", "request_ord", "city", "date_token", "fetched_at"]
 
 

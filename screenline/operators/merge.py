@@ -145,7 +145,7 @@ def normalized_merge(conformed: DataFrame, city_dim: DataFrame | None = None) ->
              .withColumn("slug", T.city_slug("city"))
              .withColumn("canonical_title", F.lower(T.canonical_title("movie_title"))))
     key = ["date", "slug", "canonical_title", "cinema_name", "time"]
-    return dedupe_keep_first(keyed, key).select("row_id", *key)
+    return dedupe_keep_first(keyed.select("row_id", *key, *ORDER), key).select("row_id", *key)
 
 
 def processing_dates(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
@@ -208,10 +208,12 @@ def weekly_diff(merged: DataFrame) -> DataFrame:
     weeks = (merged.where(F.col("date").isNotNull())
              .groupBy(F.date_trunc("week", F.col("date")).cast("date").alias("week_start"))
              .agg(F.count(F.lit(1)).alias("total")))
-    prev = weeks.select(F.date_add("week_start", 7).alias("week_start"), F.col("total").alias("previous"))
-    return (weeks.join(prev, "week_start", "left")
-            .select("week_start", F.col("total").cast("bigint"), F.col("previous").cast("bigint"),
-                    (F.col("total") - F.col("previous")).cast("bigint").alias("change")))
+    # Each week's total counts for itself and as the previous one of the next week.
+    both = weeks.select(F.explode(F.array(
+        F.struct("week_start", "total", F.lit(None).cast("bigint").alias("previous")),
+        F.struct(F.date_add("week_start", 7).alias("week_start"), F.lit(None).cast("bigint").alias("total"), F.col("total").alias("previous")))).alias("w"))
+    return (both.groupBy("w.week_start").agg(F.max("w.total").alias("total"), F.max("w.previous").alias("previous"))
+            .where("total is not null").withColumn("change", F.col("total") - F.col("previous")))
 
 
 def daily_merge_rows(snapshots: DataFrame, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ statements live beside the queries they state, in :mod:`screenline.plans`.
 
 from __future__ import annotations
 
-from screenline.plans import api, archive, chain, demand, jobs, listing, merge, publish
+from screenline.plans import api, archive, chain, demand, jobs, listing, merge, publish, trace
 
 
 def reference_sql() -> dict[str, str]:
@@ -79,4 +79,5 @@ def reference_sql() -> dict[str, str]:
         "seat_sales_history": demand.SEAT_SALES_HISTORY_SQL,
         "seat_demand_by_slot": demand.SEAT_DEMAND_BY_SLOT_SQL,
         "film_weekly_chart": demand.FILM_WEEKLY_CHART_SQL,
+        "programme_history": trace.PROGRAMME_HISTORY_SQL,
     }

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from screenline.functions import text as T
 from screenline.functions.dates import wall_clock_time as wall_clock
 from screenline.operators import api as A
+from screenline.session import shared_dir
+from screenline.sinks import writers as W
 from screenline.sources import api as SA
 from screenline.sources.fetches import fetch_outcomes
 from screenline.tables import Tables
@@ -69,10 +71,15 @@ def join_events_venues(spark: SparkSession, root: str) -> DataFrame:
         "fetch_id", "pos", "venue_pos", "cinema_name", "city")
 
 
-def api_screenings(spark: SparkSession, root: str) -> DataFrame:
-    """The eleven-column API screening rows with defaults."""
+def api_screenings(spark: SparkSession, root: str, csv_path: str | None = None) -> DataFrame:
+    """The eleven-column API screening rows with defaults, also written as one CSV per run.
+
+    ``csv_path`` defaults to a fresh folder under the shared checkpoint folder.
+    """
     a = _Api(spark, root)
-    return A.api_screenings(a.events(), a.venues_with_city(), a.films()).select(*A.SCREENING_COLUMNS)
+    rows = A.api_screenings(a.events(), a.venues_with_city(), a.films()).checkpoint()
+    W.write_run_csv(rows, csv_path or shared_dir(spark, "api-csv"), "api", A.ROW_ORDER)
+    return rows.select(*A.SCREENING_COLUMNS)
 
 
 def attribute_format(spark: SparkSession, root: str) -> DataFrame:

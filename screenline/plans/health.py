@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from screenline.operators import api as A
 from screenline.operators import chain as C
 from screenline.operators import health as H
 from screenline.operators import listing as L
+from screenline.session import shared_dir
+from screenline.sinks import writers as W
 from screenline.sources import api as SA
 from screenline.sources import fetches as Fe
 from screenline.tables import Tables
@@ -45,15 +49,34 @@ def canary_gate(spark: SparkSession, root: str) -> DataFrame:
     return H.canary_gate(_Health(spark, root).requests()).select("run_id", "request_ord", "city", "gated")
 
 
-def health_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Daily listing health per date and source."""
-    return _Health(spark, root).manifest().select(*H.MANIFEST_COLUMNS)
+def health_manifest(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Daily listing health per date and source, also written as JSON by source and date.
+
+    ``path`` defaults to a fresh folder under the shared checkpoint folder; a run replaces the
+    manifests of its dates, failed runs included.
+    """
+    manifest = _Health(spark, root).manifest().select(*H.MANIFEST_COLUMNS).checkpoint()
+    W.write_manifest(manifest, path or shared_dir(spark, "manifest"))
+    return manifest
+
+
+def extend_registry(landed: DataFrame, manifest: DataFrame, outcomes: DataFrame, registry: str | None = None, detected_at=None) -> DataFrame:
+    """Append new incomplete days to the registry at ``registry`` and return them.
+
+    The registry is read before it is extended, so the next run knows these days. A new one starts
+    as the ``landed`` table; without a path it lies in a fresh folder under the shared checkpoint folder.
+    """
+    path = registry or shared_dir(landed.sparkSession, "registry")
+    known = W.read_or_start(landed, path)
+    found = H.register_incomplete_days(manifest, known, outcomes, detected_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).checkpoint()
+    W.append_table(found.select(*known.columns), path)
+    return found
 
 
-def register_incomplete_days(spark: SparkSession, root: str) -> DataFrame:
-    """New incomplete-day registry entries."""
+def register_incomplete_days(spark: SparkSession, root: str, registry: str | None = None, detected_at=None) -> DataFrame:
+    """New incomplete-day entries, appended to the registry that the next run reads."""
     h = _Health(spark, root)
-    return H.register_incomplete_days(h.manifest(), h.t.incomplete_days, h.outcomes)
+    return extend_registry(h.t.incomplete_days, h.manifest(), h.outcomes, registry, detected_at).drop("detected_at")
 
 
 def low_volume_alerts(spark: SparkSession, root: str) -> DataFrame:

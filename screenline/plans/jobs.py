@@ -17,6 +17,7 @@ from screenline.operators import catalog as Cat
 from screenline.operators import chain as C
 from screenline.operators import health as H
 from screenline.operators import listing as L
+from screenline.plans.health import extend_registry
 from screenline.plans.listing import LISTING_SITE
 from screenline.session import shared_dir
 from screenline.sinks import writers as W
@@ -26,10 +27,7 @@ from screenline.sources import snapshots as S
 from screenline.sources.csv_files import WRITTEN_FILE_RULES, read_landed
 from screenline.tables import Tables
 
-# Column order of each source's CSV snapshot.
-LISTING_CSV = S.LAYOUTS["listing"]
 CHAIN_CSV = S.LAYOUTS["chain"]
-API_CSV = S.LAYOUTS["api"]
 
 # First day of the request plan built by the registered query.
 PLAN_START = "2026-03-02"
@@ -47,21 +45,20 @@ def _manifest(t: Tables, outcomes: DataFrame, pages: DataFrame) -> DataFrame:
     return H.health_manifest(H.canary_gate(requests), Fe.run_dates(t.fetches))
 
 
-def _flat_csv_rows(flat: DataFrame) -> DataFrame:
-    return flat.withColumn("order", F.struct("request_ord", "block_pos", "venue_pos", "badge_pos"))
+def listing_collection(spark: SparkSession, root: str, out: str | None = None, registry: str | None = None) -> DataFrame:
+    """Listing job: flat rows, nested schedules, one CSV per run, the manifest and registry entries.
 
-
-def listing_collection(spark: SparkSession, root: str) -> DataFrame:
-    """Listing job: flat rows, nested schedules, one CSV per run, the manifest and registry entries."""
+    Everything is written below ``out``, by default a fresh folder under the shared checkpoint folder.
+    ``registry`` is the lasting table of incomplete days; it defaults to one below ``out``.
+    """
     t, outcomes, pages = _listing(spark, root)
-    out = shared_dir(spark, "listing")
+    out = out or shared_dir(spark, "listing")
     flat = L.flatten_schedules(pages).checkpoint()
-    W.write_csv_per_group(_flat_csv_rows(flat), f"{out}/csv", "run_id", LISTING_CSV, order=["order"])
+    W.write_run_csv(flat, f"{out}/csv", "listing", L.ROW_ORDER)
     W.write_nested_json(L.nest_schedules(pages, LISTING_SITE), f"{out}/schedules")
     manifest = _manifest(t, outcomes, pages).checkpoint()
     W.write_manifest(manifest, f"{out}/manifest")
-    entries = H.register_incomplete_days(manifest, t.incomplete_days, outcomes)
-    W.append_table(entries, f"{out}/registry")
+    extend_registry(t.incomplete_days, manifest, outcomes, registry or f"{out}/registry")
     return flat
 
 
@@ -119,18 +116,20 @@ def api_collection(spark: SparkSession, root: str) -> DataFrame:
     """API job: eleven-column screening rows, one CSV per run in the API column order."""
     t = Tables(spark, root)
     rows = _api_rows(t, Fe.fetch_outcomes(t.fetches)).checkpoint()
-    W.write_csv_per_group(rows.withColumn("order", F.struct("fetch_id", "pos", "venue_pos")),
-                          f"{shared_dir(spark, 'api')}/csv", "run_id", API_CSV, order=["order"])
+    W.write_run_csv(rows, f"{shared_dir(spark, 'api')}/csv", "api", A.ROW_ORDER)
     return rows
 
 
-def daily_health(spark: SparkSession, root: str) -> DataFrame:
-    """Health job: the manifest per (source, date), written, plus new registry entries appended."""
+def daily_health(spark: SparkSession, root: str, out: str | None = None, registry: str | None = None) -> DataFrame:
+    """Health job: the manifest per (source, date), written, plus new registry entries appended.
+
+    ``out`` and ``registry`` are as in :func:`listing_collection`.
+    """
     t, outcomes, pages = _listing(spark, root)
-    out = shared_dir(spark, "health")
+    out = out or shared_dir(spark, "health")
     manifest = _manifest(t, outcomes, pages).checkpoint()
     W.write_manifest(manifest, f"{out}/manifest")
-    W.append_table(H.register_incomplete_days(manifest, t.incomplete_days, outcomes), f"{out}/registry")
+    extend_registry(t.incomplete_days, manifest, outcomes, registry or f"{out}/registry")
     return manifest
 
 
@@ -169,13 +168,11 @@ def write_source_snapshots(spark: SparkSession, root: str, out: str) -> None:
         return rows.join(runs.where(F.col("source") == source).drop("source"), "run_id")
 
     pages = L.listing_pages(t.fetches, outcomes)
-    W.write_csv_per_group(dated(_flat_csv_rows(L.flatten_schedules(pages)), "listing"), f"{out}/listing", "run_id",
-                          LISTING_CSV, order=["order"], dated_by="file_date")
+    W.write_run_csv(dated(L.flatten_schedules(pages), "listing"), f"{out}/listing", "listing", L.ROW_ORDER, dated_by="file_date")
     chain = _with_run_time(_chain_rows(t, outcomes), t.fetches, "chain")
     W.write_csv_per_group(dated(chain, "chain"), f"{out}/chain", "run_id", CHAIN_CSV, order=["batch", "order"],
                           dated_by="file_date")
-    api = _api_rows(t, outcomes).withColumn("order", F.struct("fetch_id", "pos", "venue_pos"))
-    W.write_csv_per_group(dated(api, "api"), f"{out}/api", "run_id", API_CSV, order=["order"], dated_by="file_date")
+    W.write_run_csv(dated(_api_rows(t, outcomes), "api"), f"{out}/api", "api", A.ROW_ORDER, dated_by="file_date")
 
 
 def write_source_csv(spark: SparkSession, root: str) -> DataFrame:

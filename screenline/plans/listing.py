@@ -63,14 +63,24 @@ def prune_empty_listings(spark: SparkSession, root: str) -> DataFrame:
     return L.prune_empty_listings(_pages(spark, root))
 
 
-def flatten_schedules(spark: SparkSession, root: str) -> DataFrame:
-    """Flat listing rows with the request's date, city and day name."""
-    return L.flatten_schedules(_pages(spark, root))
+def flatten_schedules(spark: SparkSession, root: str, csv_path: str | None = None) -> DataFrame:
+    """Flat listing rows with the request's date, city and day name, also written as one CSV per run.
+
+    ``csv_path`` defaults to a fresh folder under the shared checkpoint folder.
+    """
+    rows = L.flatten_schedules(_pages(spark, root)).checkpoint()
+    W.write_run_csv(rows, csv_path or shared_dir(spark, "listing-csv"), "listing", L.ROW_ORDER)
+    return rows
 
 
-def nest_schedules(spark: SparkSession, root: str) -> DataFrame:
-    """Nested daily schedule per ok listing page, empty pages included."""
-    return L.nest_schedules(_pages(spark, root), LISTING_SITE)
+def nest_schedules(spark: SparkSession, root: str, json_path: str | None = None) -> DataFrame:
+    """Nested daily schedule per ok listing page, empty pages included, also written as JSON.
+
+    ``json_path`` defaults to a fresh folder under the shared checkpoint folder.
+    """
+    nested = L.nest_schedules(_pages(spark, root), LISTING_SITE).checkpoint()
+    W.write_nested_json(nested, json_path or shared_dir(spark, "schedules"))
+    return nested
 
 
 def schedule_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from screenline.functions import text as T
 from screenline.operators import merge as M
 from screenline.operators.lookups import bounded_broadcast
+from screenline.session import shared_dir
 from screenline.sources import snapshots as S
 from screenline.tables import Tables
 
@@ -26,8 +27,13 @@ def read_screenings_csv(spark: SparkSession, root: str) -> DataFrame:
     return S.read_screenings_csv(t.snapshots, t.snapshot_rows).select(*S.READ_COLUMNS)
 
 
-def conform_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot rows in the merged column set; files lacking a key column are left out."""
+def conform_columns(spark: SparkSession, root: str, rejected_path: str | None = None) -> DataFrame:
+    """Snapshot rows in the merged column set; files lacking a key column are left out.
+
+    Those files are listed with their missing columns at ``rejected_path`` (default: a fresh folder
+    under the shared checkpoint folder).
+    """
+    rejected_files(spark, root).write.mode("overwrite").parquet(rejected_path or shared_dir(spark, "rejected-files"))
     return _conformed(spark, root).select(
         "row_id", "file_path", "date", "day_name", "city", "movie_title", "cinema_name", "time",
         "format", "language", "event_type")
@@ -45,13 +51,13 @@ def default_event_type(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_keep_first(spark: SparkSession, root: str) -> DataFrame:
     """One row per screening key: the first by source rank, file path and line."""
-    return M.dedupe_keep_first(_conformed(spark, root)).select(
-        "row_id", "source_rank", "date", "city", "movie_title", "cinema_name", "time", "format", "language")
+    columns = ["row_id", "source_rank", *M.KEY, "format", "language"]
+    return M.dedupe_keep_first(_conformed(spark, root).select(*columns, "file_path", "line_no")).select(*columns)
 
 
 def merge_sources(spark: SparkSession, root: str) -> DataFrame:
     """Flagship merge of every snapshot file: conform, union in rank order, keep first per key."""
-    return M.merge_sources(_conformed(spark, root)).select(*M.MERGED_COLUMNS)
+    return M.merge_sources(_conformed(spark, root).select(*M.MERGED_COLUMNS))
 
 
 def merge_report(spark: SparkSession, root: str) -> DataFrame:
@@ -77,12 +83,12 @@ def schedule_churn(spark: SparkSession, root: str) -> DataFrame:
 
 def venue_daily_capacity(spark: SparkSession, root: str) -> DataFrame:
     """Per venue and day of the merged rows: screenings, films and whether the day collapsed."""
-    return M.venue_daily_capacity(M.merge_sources(_conformed(spark, root)))
+    return M.venue_daily_capacity(_conformed(spark, root).select(*M.KEY).distinct())
 
 
 def title_alias_groups(spark: SparkSession, root: str) -> DataFrame:
     """Merged titles that differ only by format or language tags, case or punctuation."""
-    return M.title_alias_groups(M.merge_sources(_conformed(spark, root)))
+    return M.title_alias_groups(_conformed(spark, root).select(*M.KEY).distinct())
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +133,7 @@ def filter_weekend(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_diff(spark: SparkSession, root: str) -> DataFrame:
     """Weekly merged screening totals against the previous calendar week."""
-    return M.weekly_diff(M.merge_sources(_conformed(spark, root)))
+    return M.weekly_diff(_conformed(spark, root).select(*M.KEY).distinct())
 
 
 def _snapshot_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as St
 
+from screenline.sources.snapshots import LAYOUTS
+
 # CSV options that keep empty strings empty and values unpadded and untrimmed.
 CSV_OPTIONS = {
     "header": "true",
@@ -45,6 +48,12 @@ def write_csv_per_group(df: DataFrame, path: str, group: str, columns: Sequence[
      .write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*parts).csv(path))
 
 
+def write_run_csv(rows: DataFrame, path: str, source: str, order: Sequence[str], dated_by: str | None = None) -> None:
+    """Each run's rows as one headered CSV in the column order of ``source``, sorted by the ``order`` columns."""
+    placed = rows.withColumn("_order", F.struct(*order))
+    write_csv_per_group(placed, path, "run_id", LAYOUTS[source], order=["_order"], dated_by=dated_by)
+
+
 def read_csv_tree(spark: SparkSession, path: str, columns: Sequence[str], group: str) -> DataFrame:
     """Read back CSVs written by :func:`write_csv_per_group`, every value as text."""
     schema = St.StructType([St.StructField(c, St.StringType()) for c in columns])
@@ -68,12 +77,12 @@ def append_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def read_or_start(start: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+def read_or_start(start: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """The table at ``path``; if nothing was written there yet, it begins as a copy of ``start``."""
     spark = start.sparkSession
     written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     if not written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(written):
-        write_partitioned(start, path, partition_by)
+        start.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(start.schema).parquet(path).select(*start.columns)
 
 

@@ -8,8 +8,11 @@ import io
 import os
 import re
 
-from screenline.plans import listing, merge
+from screenline.operators import listing as L
+from screenline.plans import merge
+from screenline.sources.fetches import fetch_outcomes
 from screenline.streaming import incremental as I
+from screenline.tables import read_table
 from tests.conftest import data_root
 
 ROOT = os.path.join(data_root(), "sf0.01")
@@ -39,10 +42,12 @@ def test_flagship_merge_shuffles_once_on_the_key(spark):
 
 
 def test_listing_pages_parse_in_one_python_stage(spark):
-    for fn in (listing.extract_listing_pages, listing.flatten_schedules, listing.schedule_counts):
-        nodes = PYTHON_NODES.findall(plan(fn(spark, ROOT)))
-        assert nodes and set(nodes) == {"MapInArrow"}, fn.__name__
-        assert len(re.findall(r"^\(\d+\) MapInArrow", plan(fn(spark, ROOT)), re.M)) == 1, fn.__name__
+    fetches = read_table(spark, ROOT, "fetches")
+    pages = L.listing_pages(fetches, fetch_outcomes(fetches))
+    for fn in (L.extract_listing_pages, L.flatten_schedules, L.schedule_counts):
+        text = plan(fn(pages))
+        assert set(PYTHON_NODES.findall(text)) == {"MapInArrow"}, fn.__name__
+        assert len(re.findall(r"^\(\d+\) MapInArrow", text, re.M)) == 1, fn.__name__
 
 
 def test_archive_reads_only_touched_dates(spark, tmp_path):
