@@ -63,7 +63,7 @@ def _split(rows: DataFrame, heads: DataFrame, n_rows: int, width: int) -> DataFr
     at = (rows.withColumn("digit", F.substring("rest", 1, width))
           .join(F.broadcast(frequent), ["part", "digit"], "left")
           .withColumn("piece", F.pmod(F.xxhash64("doc"), F.coalesce("of", F.lit(1))).cast("int"))
-          .join(pieces, ["part", "digit", "piece"], "left"))
+          .join(pieces.hint("merge"), ["part", "digit", "piece"], "left"))
     going_on = F.col("n").isNotNull() & (F.octet_length("rest") > width)
     return at.select("doc", "digest", F.col("next").alias("part"), F.when(going_on, F.substring("rest", width + 1, 2**31 - 1)).alias("rest"),
                      F.when(F.col("n").isNull(), F.col("doc")).otherwise(F.col("last")).alias("keep_id"),
