@@ -8,14 +8,13 @@ Viterbi search that walks all units together. Characters without a piece fall ba
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import SentencePieceProcessor
 
@@ -23,7 +22,7 @@ from screenline.llm.words import in_slices, texts_of
 from screenline.tables import read_table
 
 MARKER = "▁"
-SLICE = 4 << 20
+SLICE = 1 << 20      # of text; a task's arrays take some hundred times as much
 UNKNOWN_PENALTY = 10.0
 
 
@@ -231,7 +230,7 @@ def decode(ids: pa.ListArray, vocab: Vocabulary) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)])
 
 
-def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with ``piece_ids``, ``n_pieces`` and ``exact``, which says that decoding gives the text back.
 
     The model file is read once here and its pieces travel with the tasks. Null texts count as
@@ -239,7 +238,7 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
     """
     vocab = load(model_path)
     added = ("piece_ids", "n_pieces", "exact")
-    carried = [c for c in docs.columns if c not in added]
+    carried = [c for c in (docs.columns if keep is None else keep) if c not in added]
     schema = docs.select(*carried).schema.add("piece_ids", ArrayType(IntegerType())).add("n_pieces", "long").add("exact", "boolean")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +249,7 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
                 [*(batch.column(c) for c in carried), ids, pc.list_value_length(ids).cast(pa.int64()),
                  pc.equal(decode(ids, vocab), texts.cast(pa.binary()))], names=schema.names)
 
-    return docs.select(*carried).mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys([*carried, text])).mapInArrow(run, schema)
 
 
 def default_model() -> str:
@@ -261,4 +260,4 @@ def default_model() -> str:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's pieces."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return encode_texts(docs, default_model()).select("doc_id", "n_pieces", "exact", F.col("piece_ids"))
+    return encode_texts(docs, default_model(), keep=["doc_id"]).select("doc_id", "n_pieces", "exact", "piece_ids")
