@@ -22,7 +22,9 @@ from screenline.llm.tables import written
 from screenline.llm.words import hashes, in_slices, owner, texts_of, word_ids
 from screenline.tables import read_table
 
-BUCKETS = 1 << 18          # hashed lower-case words
+BUCKETS = 1 << 18          # hashed lower-case words, and the last SHAPES for the shape of a text
+SHAPES = 64
+SYMBOLS = r"[#*$%&|<>]"
 FEATURES = 256             # words kept per domain, by how much their presence tells
 SAMPLE = 20_000            # labelled documents that the classifier learns from, at most
 STEPS = 40
@@ -30,16 +32,25 @@ TOKENS_KEPT = {"good": 1.0, "poor": 0.25, "toxic": 0.0}
 
 
 def presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(rows, buckets, n_words)``: the distinct hashed words of each text, letters and digits only."""
+    """``(rows, buckets, n_words)``: each text's distinct hashed words, letters and digits only, and its shape.
+
+    The shape is the number of words, the share of distinct ones and that of symbols, in steps.
+    """
     starts, ids, words = word_ids(texts)
-    bucket = (hashes(pc.replace_substring_regex(pc.utf8_lower(words), r"^[^\pL\pN]+|[^\pL\pN]+$", "")) % np.uint64(BUCKETS)).astype(np.int64)
-    pair = np.unique(owner(starts) * BUCKETS + bucket[ids])
-    return pair // BUCKETS, pair % BUCKETS, np.diff(starts)
+    bucket = (hashes(pc.replace_substring_regex(pc.utf8_lower(words), r"^[^\pL\pN]+|[^\pL\pN]+$", "")) % np.uint64(BUCKETS - SHAPES)).astype(np.int64)
+    pair, n = np.unique(owner(starts) * BUCKETS + bucket[ids]), np.diff(starts)
+    worded = np.flatnonzero(n)
+    count, distinct = n[worded], np.bincount(pair // BUCKETS, minlength=len(n))[worded]
+    symbols = pc.count_substring_regex(texts, SYMBOLS).to_numpy(zero_copy_only=False)[worded]
+    steps = [np.minimum(np.log2(count), 20), 21 + 10 * distinct / count, 32 + np.minimum(10 * symbols / count, 30)]
+    shape = [worded * BUCKETS + BUCKETS - SHAPES + step.astype(np.int64) for step in steps]
+    pair = np.sort(np.concatenate([pair, *shape]))
+    return pair // BUCKETS, pair % BUCKETS, n
 
 
 @dataclass
 class Classifier:
-    """Softmax regression over the presence of selected hashed words."""
+    """Softmax regression over the presence of selected hashed words and shapes."""
 
     domains: list[str]
     column: np.ndarray     # by bucket: its feature, or -1
@@ -56,7 +67,7 @@ class Classifier:
         return logit / logit.sum(1, keepdims=True)
 
 
-def fit(buckets: list[np.ndarray], domain: np.ndarray, steps: int = 300, decay: float = 1e-5) -> Classifier:
+def fit(buckets: list[np.ndarray], domain: np.ndarray, steps: int = 300, decay: float = 1e-3) -> Classifier:
     """A classifier from each document's buckets and its domain. Without documents there are no domains."""
     names, label = np.unique(domain.astype(str), return_inverse=True)
     if not len(names):

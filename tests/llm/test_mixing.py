@@ -1,10 +1,12 @@
 """Domain mixing: held-out accuracy, targets reached, and defined results for odd tables."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from screenline.llm import mixing
+from screenline.tables import read_table
 
 
 def corpus(spark, n=600):
@@ -32,6 +34,16 @@ def test_targets_and_held_out_accuracy(spark):
     assert rows.select(F.min(rate)).first()[0] >= 0
 
 
+def test_held_out_labels_by_domain(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = read_table(spark, folder, "documents"), mixing.label_domains(read_table(spark, folder, "labels"))
+    model = mixing.learn(docs, labels.where("doc_id % 2 = 0"))
+    best = F.element_at(F.array(*[F.lit(d) for d in model.domains]), F.array_position("_domains", F.array_max("_domains")).cast("int"))
+    judged = mixing.with_posteriors(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model).select("domain", (best == F.col("domain")).cast("int").alias("hit"))
+    right = {r.domain: r.hit for r in judged.groupBy("domain").agg(F.avg("hit").alias("hit")).collect()}
+    assert right["good"] > 0.98 and right["poor"] > 0.85 and right["toxic"] > 0.6
+
+
 def test_mixture_keeps_columns(spark):
     docs = corpus(spark, 300).withColumn("rate", F.lit("clash")).drop("truth").withColumn("domain", F.lit("x"))
     labels = docs.selectExpr("doc_id", "case doc_id % 3 when 0 then 'toxic' else 'good' end as domain")
