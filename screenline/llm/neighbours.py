@@ -2,7 +2,7 @@
 
 Rows are dealt into blocks. A task hashes one block into several tables of random projections,
 and each query visits its own bucket and then neighbouring ones, those first that are most likely
-to hold near vectors. The candidates of all tables are ranked by their exact inner product, and
+to hold near vectors. A few queries are answered exactly first, to find how many buckets it takes. The candidates of all tables are ranked by their exact inner product, and
 the best of every block are merged.
 """
 
@@ -21,7 +21,9 @@ from screenline.tables import read_table
 TABLES = 12
 HASHES = 8           # projections per table
 WIDTH = 2.0          # of a bucket, in units of the vectors' spread around the longest one
-PROBES = 60          # buckets per table and query
+PROBES = 60          # buckets per table and query, at first
+CALIBRATED = 20      # queries of a block whose neighbours are looked up exactly, to see if the probes are enough
+ENOUGH = 0.97        # share of those neighbours that the probed buckets have to hold
 ROWS_PER_BLOCK = 20_000
 QUERIES_PER_BLOCK = 1_000
 
@@ -81,6 +83,18 @@ class Index:
         return found
 
 
+def enough_probes(index: Index, block: np.ndarray, queries: np.ndarray, k: int) -> int:
+    """The probes that find nearly all ``k`` neighbours of a few queries: ``PROBES``, doubled as often as needed."""
+    sample = queries[:: -(-len(queries) // CALIBRATED)]
+    true = np.argsort(-(sample @ block.T), axis=1, kind="stable")[:, :k]
+    probes = PROBES
+    while True:
+        found = np.mean([np.isin(t, c).mean() for t, c in zip(true, index.candidates(sample, probes))])
+        if found >= ENOUGH or len(probe_order(HASHES, probes)) < probes:
+            return probes
+        probes *= 2
+
+
 def _search(k: int, longest: float):
     """Each query vector's ``k`` best vectors of a block."""
     def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
@@ -89,7 +103,7 @@ def _search(k: int, longest: float):
             matrix = lambda t: np.stack([np.asarray(v, np.float64) for v in t["embedding"].to_numpy()])
             asked, block, name = matrix(queries), matrix(rows), rows["vector"].to_numpy()
             index = Index(block, longest)
-            for q, at in enumerate(index.candidates(asked)):
+            for q, at in enumerate(index.candidates(asked, enough_probes(index, block, asked, k))):
                 if len(at) < min(k, len(block)):
                     at = np.arange(len(block))      # too few in the probed buckets: visit all of them
                 score = np.einsum("ij,j->i", block[at], asked[q])

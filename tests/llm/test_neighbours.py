@@ -1,9 +1,14 @@
 """Recall and exact order against brute force, on vectors that the test builds."""
 
+import os
+from collections import defaultdict
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from screenline.llm import neighbours
+from screenline.tables import read_table
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -35,6 +40,16 @@ def test_recall_and_ties(spark, monkeypatch):
     assert all(v == sorted(v, key=lambda p: (-p[1], p[0])) for v in got.values())
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd", "sf0.1"])
+def test_recall_on_landed_vectors(spark, folder):
+    docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder), "embeddings").select("vec_id", "embedding")
+    rows = {r.vec_id: r.embedding for r in docs.collect() if r.embedding and None not in r.embedding and np.isfinite(r.embedding).all() and any(r.embedding)}
+    want, got = dict(brute(sorted(rows.items()), 20)), defaultdict(set)
+    for r in neighbours.nearest(docs, F.col("vec_id") % 20 == 0).collect():
+        got[r.query_id].add(r.vec_id)
+    assert np.mean([len(got[q] & {i for i, _ in want[q]}) / 20 for q in want]) > 0.95
+
+
 def test_few_vectors(spark):
     docs = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [2.0, 0.0], ""), (2, [-1.0, 1.0], ""), (3, [1.0], "")], SCHEMA)
     got = neighbours.nearest(docs, F.col("vec_id") == 0).orderBy("rank").collect()
