@@ -31,13 +31,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as their domains' target tokens ask for: good ones once, toxic ones not at all."""
+    """Documents as often as their domains' target tokens ask for: good ones about once, toxic ones not at all."""
     return mixing.mixed(docs, mixing.label_domains(read_table(spark, folder, "labels")))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's piece ids for training."""
-    return pieces.encode_texts(docs, pieces.default_model()).select("doc_id", "lang", "source", "n_pieces", "exact", "piece_ids")
+    encoded = pieces.encode_texts(docs, pieces.default_model(), keep=["doc_id", "lang", "source"])
+    return encoded.select("doc_id", "lang", "source", "n_pieces", "exact", "piece_ids")
 
 
 STAGES = [
