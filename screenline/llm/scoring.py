@@ -26,7 +26,7 @@ from screenline.llm.tables import written
 from screenline.llm.words import hashes, in_slices, owner, texts_of, word_ids
 from screenline.tables import read_table
 
-SLICE = 3 << 20
+SLICE = 1 << 20
 STEPS = 1_200             # training steps of the subword model, at least; small corpora are read repeatedly
 WIDEST = 256              # windows per training step, at most
 ROUNDS = 6                # how often the tasks' weights are averaged
