@@ -20,7 +20,9 @@ No watermark is needed: the state is the archive, so no row is ever too late.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from screenline.functions.dates import iso_date
 from screenline.operators import merge as M
-from screenline.operators.lookups import bounded_broadcast
 from screenline.operators import publish as P
 from screenline.sinks import writers as W
 
@@ -104,27 +105,21 @@ def fold_batch(batch: DataFrame, archive: DataFrame, snapshots: DataFrame) -> Da
     return folded.select(*ARCHIVE_COLUMNS, (F.col("_priority") == 1).alias("added"))
 
 
-def _semi_on(df: DataFrame, keys: DataFrame, cols) -> DataFrame:
-    """Rows of ``df`` whose ``cols`` equal (nulls included) a row of the small ``keys``."""
-    renamed = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
-    cond = [df[c].eqNullSafe(F.col(f"_k_{c}")) for c in cols]
-    return df.join(bounded_broadcast(renamed), cond, "left_semi")
+def gained_groups(staged: DataFrame) -> list[tuple]:
+    """The (chain, date) groups that gained a row: at most one per chain and calendar day."""
+    rows = staged.where("added").select(P.T.classify_chain("cinema_name").alias("chain"), "date")
+    return [tuple(r) for r in rows.distinct().collect()]
 
 
-def changed_dates(folded: DataFrame) -> DataFrame:
-    """All folded rows of the dates that gained at least one row (at most one key per day)."""
-    return _semi_on(folded, folded.where("added").select("date"), ["date"])
+def republish(staged: DataFrame, groups: list[tuple], published_path: str) -> None:
+    """Replace the (chain, date) ``groups`` in the published target.
 
-
-def republish(staged: DataFrame, published_path: str) -> None:
-    """Replace every (chain, date) group that gained a row in the published target.
-
-    Folding only adds keys, so a group without an added row is unchanged and is not
-    rewritten; the chain/date pairs are few (chains x days), so they are broadcast.
+    Folding only adds keys, so a group without an added row is unchanged and is not rewritten.
     """
     rows = staged.withColumn("chain", P.T.classify_chain("cinema_name"))
-    groups = rows.where("added").select("chain", "date")
-    ordered = P.sort_for_publish(_semi_on(rows, groups, ["chain", "date"]).drop("added"))
+    days = {chain: [day for c, day in groups if c == chain] for chain, _ in groups}
+    parts = [archive_partitions(rows.where(F.col("chain") == chain), dates) for chain, dates in days.items()]
+    ordered = P.sort_for_publish(reduce(DataFrame.unionByName, parts).drop("added"))
     W.write_published(P.target_rows(ordered, keep=["ord"]), published_path)
 
 
@@ -132,7 +127,8 @@ class IncrementalMerge:
     """The ``foreachBatch`` body, bound to the archive, staging and published folders.
 
     ``snapshots`` is the table of landed files, or a function that reads it anew for every batch.
-    Rows whose file isn't listed yet wait beside the staging folder and join the next batch.
+    Rows whose file isn't listed yet wait beside the staging folder. They join the next batch, or
+    :meth:`catch_up` when a run starts, so they get in even if nothing else lands.
     """
 
     def __init__(self, snapshots: DataFrame | Callable[[SparkSession], DataFrame], archive_path: str, staging_path: str,
@@ -146,20 +142,46 @@ class IncrementalMerge:
         spark = batch.sparkSession
         staged_path = f"{self.staging_path}/batch={batch_id}"
         if not _path_exists(spark, f"{staged_path}/_SUCCESS"):
-            snapshots = self.snapshots(spark) if callable(self.snapshots) else self.snapshots
             waiting = f"{self.staging_path}-waiting/batch="
             if _path_exists(spark, f"{waiting}{batch_id - 1}/_SUCCESS"):
                 batch = batch.unionByName(spark.read.schema(batch.schema).parquet(f"{waiting}{batch_id - 1}"))
             batch = batch.persist()
-            files = snapshots.select("file_path").distinct()
-            batch.join(files, "file_path", "left_anti").select(*batch.columns).write.mode("overwrite").parquet(f"{waiting}{batch_id}")
-            archived = archive_partitions(read_archive(spark, self.archive_path), touched_dates(batch))
-            fold_batch(batch, archived, snapshots).write.mode("overwrite").parquet(staged_path)
+            late = batch.join(self._files(spark).select("file_path"), "file_path", "left_anti").select(*batch.columns)
+            if not late.isEmpty():
+                late.write.mode("overwrite").parquet(f"{waiting}{batch_id}")
+            self._stage(batch, staged_path)
             batch.unpersist()
-        staged = changed_dates(spark.read.schema(STAGED_SCHEMA).parquet(staged_path))
-        W.write_partitioned(staged.select(*ARCHIVE_COLUMNS), self.archive_path, ["date"])
+        self._merge_staged(spark, staged_path)
+
+    def _files(self, spark: SparkSession) -> DataFrame:
+        return self.snapshots(spark) if callable(self.snapshots) else self.snapshots
+
+    def _stage(self, batch: DataFrame, staged_path: str) -> None:
+        archived = archive_partitions(read_archive(batch.sparkSession, self.archive_path), touched_dates(batch))
+        fold_batch(batch, archived, self._files(batch.sparkSession)).write.mode("overwrite").parquet(staged_path)
+
+    def _merge_staged(self, spark: SparkSession, staged_path: str) -> None:
+        """Overwrite the archive dates and published groups that gained a row; without one nothing is written."""
+        staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
+        groups = gained_groups(staged)
+        if not groups:
+            return
+        changed = archive_partitions(staged, list({day for _, day in groups}))
+        W.write_partitioned(changed.select(*ARCHIVE_COLUMNS), self.archive_path, ["date"])
         if self.published_path:
-            republish(staged, self.published_path)
+            republish(changed, groups, self.published_path)
+
+    def catch_up(self, spark: SparkSession) -> None:
+        """Merge waiting rows whose file has been listed since. Rows merged before change nothing."""
+        waiting = f"{self.staging_path}-waiting"
+        if not _path_exists(spark, waiting):
+            return
+        rows = spark.read.schema(SNAPSHOT_ROW_SCHEMA).option("recursiveFileLookup", "true").parquet(waiting)
+        listed = rows.join(self._files(spark).select("file_path"), "file_path", "left_semi").select(*rows.columns).distinct()
+        if not listed.isEmpty():
+            staged_path = f"{self.staging_path}/caught-up-{uuid.uuid4().hex}"
+            self._stage(listed, staged_path)
+            self._merge_staged(spark, staged_path)
 
 
 def start_incremental_merge(spark: SparkSession, landing_path: str,
@@ -176,7 +198,9 @@ def start_incremental_merge(spark: SparkSession, landing_path: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(landing_path)
-    writer = (stream.writeStream.foreachBatch(IncrementalMerge(snapshots, archive_path, staging_path, published_path))
+    merge = IncrementalMerge(snapshots, archive_path, staging_path, published_path)
+    merge.catch_up(spark)
+    writer = (stream.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -114,3 +114,14 @@ def test_rows_wait_for_their_file_to_be_listed(spark, work, tmp_path):
     known.append("a.csv")
     merge(_batch(spark, CHAIN_ROWS), 1)
     assert _archive(spark, f"{tmp_path}/archive") == EXPECTED
+
+
+def test_waiting_rows_get_in_without_another_landing(spark, work, tmp_path):
+    listed = spark.read.parquet(f"{work}/snapshots.parquet")
+    known = ["b.csv"]
+    merge = I.IncrementalMerge(lambda s: listed.where(listed.file_path.isin(known)), f"{tmp_path}/archive", f"{tmp_path}/staging")
+    merge(_batch(spark, LISTING_ROWS), 0)
+    known.append("a.csv")
+    for _ in range(2):
+        merge.catch_up(spark)
+    assert spark.read.parquet(f"{tmp_path}/archive").count() == len({r[1:] for r in _archive(spark, f"{tmp_path}/archive")}) > 0
