@@ -60,14 +60,23 @@ def first_n(df: DataFrame, order: str, n: int = 10) -> DataFrame:
 REQUEST = ["fetch_id", "run_id", "request_ord", "city", "venue_id", "date_token", "fetched_at"]
 
 
-def repertoire_pages(fetches: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Ok repertoire pages parsed once, with the embedded-state arrays computed natively."""
-    raw = bodies(fetches, "chain", "repertoire").select(
+def _with_state(fetches: DataFrame) -> DataFrame:
+    """Repertoire bodies with the values of their embedded state, read by native expressions."""
+    return bodies(fetches, "chain", "repertoire").select(
         "fetch_id", "kind", "body",
         F.regexp_extract_all("body", F.lit(NAME_VALUES), 1).alias("state_names"),
         F.regexp_extract_all("body", F.lit(TIME_FROM_VALUES), 1).alias("state_times"),
         F.coalesce(F.col("body").rlike(EMBEDDED_STATE), F.lit(False)).alias("has_state"))
-    parsed = parse_pages(raw, keep=["fetch_id", "state_names", "state_times", "has_state"])
+
+
+def repertoire_states(fetches: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Ok repertoire pages with their embedded state only; no HTML is parsed."""
+    return _with_state(fetches).drop("kind", "body").join(ok_requests(outcomes, "chain", "repertoire").select(*REQUEST), "fetch_id")
+
+
+def repertoire_pages(fetches: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Ok repertoire pages parsed once, with the embedded-state arrays computed natively."""
+    parsed = parse_pages(_with_state(fetches), keep=["fetch_id", "state_names", "state_times", "has_state"])
     ok = ok_requests(outcomes, "chain", "repertoire").select(*REQUEST)
     return parsed.join(ok, "fetch_id")
 

@@ -10,6 +10,7 @@ separator. Comments are not text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
@@ -123,6 +124,7 @@ def parse(html: str) -> Node:
     """
     root = Node("#root", {}, None)
     stack = [root]
+    unclosed = Counter()    # open elements by name, so that a stray end tag needs no search
     pos, n = 0, len(html)
     # No tag ends after the last ">", so none is looked for there.
     last = html.rfind(">") + 1
@@ -140,9 +142,10 @@ def parse(html: str) -> Node:
         end_name, start_name = m.group(1), m.group(2)
         if end_name is not None:
             tag = end_name.lower()
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
+            while unclosed[tag]:
+                closing = stack.pop().tag
+                unclosed[closing] -= 1
+                if closing == tag:
                     break
         elif start_name is not None:
             tag = start_name.lower()
@@ -158,6 +161,7 @@ def parse(html: str) -> Node:
                 pos = close.end() if close else n
             elif tag not in VOID and not closed:
                 stack.append(node)
+                unclosed[tag] += 1
 
 
 _SIMPLE = re.compile(r"^(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)?(?P<rest>(?:\.[\w-]+|\[[^\]]+\])*)$")

@@ -19,3 +19,11 @@ def test_unclosed_markup_is_read_quickly(piece):
     start = time.monotonic()
     parse("<p>" + piece * (100_000 // len(piece)))
     assert time.monotonic() - start < 2
+
+
+def test_end_tags_close_the_nearest_element_and_strays_cost_nothing():
+    outer = parse("<div><p><b>x</i></p>y</div>z").children
+    assert outer[1] == "z" and outer[0].children[1] == "y"
+    start = time.monotonic()
+    parse("<p>" * 15_000 + "</b>" * 15_000)
+    assert time.monotonic() - start < 2

@@ -9,7 +9,7 @@ import os
 import re
 
 from screenline.operators import listing as L
-from screenline.plans import merge
+from screenline.plans import chain, merge
 from screenline.sources.fetches import fetch_outcomes
 from screenline.streaming import incremental as I
 from screenline.tables import read_table
@@ -33,6 +33,11 @@ def test_merge_side_runs_without_python(spark):
         assert not PYTHON_NODES.search(plan(fn(spark, ROOT))), fn.__name__
 
 
+def test_embedded_state_is_read_without_python(spark):
+    for fn in (chain.has_embedded_state, chain.extract_embedded_state, chain.repertoire_venue_name):
+        assert not PYTHON_NODES.search(plan(fn(spark, ROOT))), fn.__name__
+
+
 def test_flagship_merge_shuffles_once_on_the_key(spark):
     text = plan(merge.merge_sources(spark, ROOT))
     shuffles = re.findall(r"Exchange\s*\n\s*Input \[\d+\]: .*\nArguments: hashpartitioning\(([^)]*)\)", text)
