@@ -51,7 +51,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents table; each result but the last is written and read again."""
+    """All stages over the documents table; each result but the last is written and read again.
+
+    Null and empty texts fail the quality rules. Repeated rows are near duplicates of each other, so one
+    stays. Empty tables give no rows; without labels every document stays in the mixture.
+    """
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES[:-1]:
         docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
