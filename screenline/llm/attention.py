@@ -1,12 +1,14 @@
 """A small causal self-attention model over subword ids, trained and applied with numpy.
 
-One attention layer reads a window of pieces and predicts the class of the next piece; a piece's
-share within its class comes from counts. The probabilities of all pieces therefore sum to one,
-while a step costs as much as there are classes.
+One attention layer reads a window of pieces and predicts the next piece in three steps: its group,
+its class within the group, both by softmax, and its share of the class, which comes from counts.
+The probabilities of all pieces therefore sum to one, while a step costs as much as there are groups
+and classes in a group.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -15,7 +17,7 @@ import numpy as np
 WINDOW = 32          # pieces that a prediction sees at most, with itself
 STRIDE = 24          # pieces that each further window scores
 WIDTH = 16
-CLASSES = 128
+GROUPS = 32          # of pieces, and classes in each group
 SIGNS = 24           # random directions that tell which ids come before an id
 BATCH = 48           # windows per training step, at least
 
@@ -33,22 +35,32 @@ def tally(flat: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _halved(ids: np.ndarray, count: np.ndarray, before: np.ndarray) -> list[np.ndarray]:
+    """``ids`` in up to ``GROUPS`` parts: the heaviest is split along its widest direction until there are enough."""
+    parts = [(-count[ids].sum(), 0, ids)]
+    done = []
+    while parts and len(parts) + len(done) < GROUPS:
+        top = heapq.heappop(parts)[2]
+        if len(top) < 2:
+            done.append(top)
+            continue
+        centred = before[top] - before[top].mean(0)
+        order = top[np.argsort(centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1], kind="stable")]
+        weight = np.cumsum(count[order] + 1e-3)
+        cut = min(max(int(np.searchsorted(weight, weight[-1] / 2)), 1), len(order) - 1)
+        for part in (order[:cut], order[cut:]):
+            heapq.heappush(parts, (-count[part].sum(), int(part[0]), part))
+    return done + [part for _, _, part in parts]
+
+
 def classes(tallied: np.ndarray) -> np.ndarray:
-    """A class for each tallied id: ids that follow similar ids, in groups of similar weight."""
-    size, count = len(tallied), tallied[:, 0]
+    """A class for each tallied id, ``GROUPS`` to a group: ids that follow similar ids, in parts of similar weight."""
+    count = tallied[:, 0]
     before = tallied[:, 1:] / np.sqrt(count + 1)[:, None]
-    out = np.zeros(size, np.int64)
-    groups = [np.arange(size)]
-    while len(groups) < CLASSES:          # split the heaviest group along its widest direction
-        groups.sort(key=lambda g: count[g].sum() if len(g) > 1 else -1)
-        top = groups.pop()
-        direction = np.linalg.svd((before[top] - before[top].mean(0)), full_matrices=False)[2][0]
-        order = top[np.argsort(before[top] @ direction, kind="stable")]
-        half = np.searchsorted(np.cumsum(count[order] + 1e-3), (count[order].sum() + 1e-3 * len(order)) / 2)
-        cut = min(max(int(half), 1), len(order) - 1)
-        groups += [order[:cut], order[cut:]]
-    for k, group in enumerate(groups):
-        out[group] = k
+    out = np.zeros(len(tallied), np.int64)
+    for i, group in enumerate(_halved(np.arange(len(tallied)), count, before)):
+        for j, part in enumerate(_halved(group, count, before)):
+            out[part] = i * GROUPS + j
     return out
 
 
@@ -56,7 +68,7 @@ def classes(tallied: np.ndarray) -> np.ndarray:
 class Model:
     """Weights, each piece's class and its log probability within the class. The last id is the end, which also opens a text."""
 
-    weights: list[np.ndarray]       # pieces, places, query, key, value, out, classes, class bias
+    weights: list[np.ndarray]       # pieces, places, query, key, value, out, groups, group bias, classes by group, class bias
     group: np.ndarray
     within: np.ndarray
 
@@ -65,63 +77,130 @@ class Model:
         return len(self.group) - 1
 
 
-def _forward(weights: list[np.ndarray], seen: np.ndarray):
-    pieces, places, query, key, value, out, head, bias = weights
+SAFE = 60.0          # exponentials of logits within these bounds neither overflow nor vanish in 32 bits
+
+
+def _softmax(x: np.ndarray, visible: np.ndarray | None = None) -> np.ndarray:
+    """``x`` becomes its softmax over the last axis, zero where not ``visible``; returns the logarithms of what it was divided by."""
+    top = np.float32(0)
+    if x.size and max(x.max(), -x.min()) > SAFE:
+        if visible is not None:
+            x[np.broadcast_to(visible == 0, x.shape)] = -np.inf
+        top = x.max(-1, keepdims=True)
+        x -= top
+    np.exp(x, x)
+    if visible is not None:
+        x *= visible
+    total = (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], np.float32)).reshape(*x.shape[:-1], 1)
+    x /= total
+    return top + np.log(total)
+
+
+def _times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``x @ matrix`` as one product of two matrices."""
+    return (x.reshape(-1, x.shape[-1]) @ matrix).reshape(*x.shape[:-1], -1)
+
+
+def _attend(weights: list[np.ndarray], seen: np.ndarray):
+    """The layer's inner values and, last, what it knows at each place of the windows ``seen``."""
+    pieces, places, query, key, value, out = weights[:6]
     x = pieces[seen] + places[: seen.shape[1]]
-    q, k, v = x @ query, x @ key, x @ value
-    weight = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH))
-    weight += np.triu(np.full((seen.shape[1],) * 2, -1e9, np.float32), 1)
-    weight -= weight.max(2, keepdims=True)
-    np.exp(weight, weight)
-    weight /= weight.sum(2, keepdims=True)
+    q, k, v = _times(x, query / np.float32(np.sqrt(WIDTH))), _times(x, key), _times(x, value)
+    weight = q @ k.transpose(0, 2, 1)
+    _softmax(weight, np.tri(seen.shape[1], dtype=np.float32))
     mixed = weight @ v
-    h = x + mixed @ out
-    logit = h @ head + bias
-    logit -= logit.max(2, keepdims=True)
-    return x, q, k, v, weight, mixed, h, logit
+    return x, q, k, v, weight, mixed, x + _times(mixed, out)
+
+
+def _by_group(then: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """The order that sorts classes by group, and each present group with its range in that order."""
+    group = (then // GROUPS).astype(np.uint8)
+    ends = np.cumsum(np.bincount(group, minlength=GROUPS)).tolist()
+    return np.argsort(group, kind="stable"), [(g, a, b) for g, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
+
+
+def _class_logits(h: np.ndarray, parts: list[tuple[int, int, int]], head: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """For rows sorted by group the logits of the classes in their group."""
+    logit = np.empty((len(h), GROUPS), np.float32)
+    for g, a, b in parts:
+        np.matmul(h[a:b], head[g], out=logit[a:b])
+        logit[a:b] += bias[g]
+    return logit
 
 
 def untrained(tallied: np.ndarray, seed: int = 9) -> Model:
     """A model with classes and probabilities within them from a tally, and random weights."""
     rng = np.random.default_rng(seed)
     size = len(tallied)
-    group = classes(tallied) if tallied[:, 0].sum() > 1 else np.arange(size) % CLASSES
+    group = classes(tallied) if tallied[:, 0].sum() > 1 else np.arange(size) % GROUPS ** 2
     count = tallied[:, 0] + 0.1
-    share = np.bincount(group, count, CLASSES)
+    share = np.bincount(group, count, GROUPS ** 2)
     init = lambda *shape: rng.normal(0, 0.2, shape).astype(np.float32)
-    weights = [init(size, WIDTH), init(WINDOW, WIDTH), *(init(WIDTH, WIDTH) for _ in range(4)), init(WIDTH, CLASSES), np.zeros(CLASSES, np.float32)]
-    weights[7][:] = np.log(np.maximum(share, 1e-9) / share.sum())
+    # A class without pieces has next to no probability, before and after training.
+    bias = lambda x: np.where(x > 0, np.log(np.maximum(x, 1e-9)), -SAFE / 2).astype(np.float32)
+    by_group = share.reshape(GROUPS, GROUPS)
+    weights = [init(size, WIDTH), init(WINDOW, WIDTH), *(init(WIDTH, WIDTH) for _ in range(4)), init(WIDTH, GROUPS), bias(by_group.sum(1) / share.sum()),
+               init(GROUPS, WIDTH, GROUPS), bias(by_group / np.maximum(by_group.sum(1, keepdims=True), 1e-9))]
     return Model(weights, group, np.log(count / share[group]))
 
 
+def _distinct(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ``ids``, all below ``size``, and the place of each id among them."""
+    present = np.zeros(size, np.int64)
+    present[ids] = 1
+    return np.flatnonzero(present), (np.cumsum(present) - 1)[ids]
+
+
+def _step(weights: list[np.ndarray], seen: np.ndarray, then: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct ids in ``seen`` and the gradients of all weights, those of the pieces for these ids only."""
+    pieces, places, query, key, value, out, head, bias, inner, inner_bias = weights
+    x, q, k, v, weight, mixed, h = _attend(weights, seen)
+    flat = lambda a: a.reshape(-1, a.shape[-1])
+    n, then, scale = then.size, then.reshape(-1), np.float32(np.sqrt(WIDTH))
+    h = flat(h)
+    p = h @ head + bias
+    _softmax(p)
+    p[np.arange(n), then // GROUPS] -= 1
+    p /= n
+    order, parts = _by_group(then)
+    sorted_h = h[order]
+    c = _class_logits(sorted_h, parts, inner, inner_bias)
+    _softmax(c)
+    c[np.arange(n), then[order] % GROUPS] -= 1
+    c /= n
+    dinner, dinner_bias, back = np.zeros_like(inner), np.zeros_like(inner_bias), np.empty_like(h)
+    for g, a, b in parts:
+        dinner[g], dinner_bias[g] = sorted_h[a:b].T @ c[a:b], c[a:b].sum(0)
+        back[order[a:b]] = c[a:b] @ inner[g].T
+    dh = (p @ head.T + back).reshape(x.shape)
+    dmixed = _times(dh, out.T)
+    dscore = dmixed @ v.transpose(0, 2, 1)
+    dscore -= np.einsum("bij,bij->bi", dscore, weight)[..., None]
+    dscore *= weight
+    dq, dk, dv = dscore @ k / scale, dscore.transpose(0, 2, 1) @ q, weight.transpose(0, 2, 1) @ dmixed
+    dx = dh + _times(dq, query.T) + _times(dk, key.T) + _times(dv, value.T)
+    ids, at = _distinct(seen.reshape(-1), len(pieces))
+    dpieces = np.stack([np.bincount(at, column, len(ids)) for column in flat(dx).T], 1).astype(np.float32)
+    return ids, [dpieces, dx.sum(0), flat(x).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv), flat(mixed).T @ flat(dh), h.T @ p, p.sum(0),
+                 dinner, dinner_bias]
+
+
 def descend(model: Model, batches: Iterable[np.ndarray]) -> int:
-    """Trains the weights in place, a step for each batch of rows of ``WINDOW + 1`` ids; returns the number of steps."""
-    weights, group, t = model.weights, model.group, 0
+    """Trains the weights in place, a step for each batch of rows of ``WINDOW + 1`` ids; returns the number of steps.
+
+    Steps are scaled by running means of the gradients and their squares; a piece's means and
+    weights change only in steps that see it.
+    """
+    weights, t = model.weights, 0
     first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
-    scale = np.float32(np.sqrt(WIDTH))
     for t, rows in enumerate(batches, 1):
-        seen, then = rows[:, :-1], group[rows[:, 1:]]
-        pieces, places, query, key, value, out, head, bias = weights
-        x, q, k, v, weight, mixed, h, logit = _forward(weights, seen)
-        p = np.exp(logit)
-        p /= p.sum(2, keepdims=True)
-        np.put_along_axis(p, then[..., None], np.take_along_axis(p, then[..., None], 2) - 1, 2)
-        p /= p.shape[0] * p.shape[1]
-        flat2 = lambda a: a.reshape(-1, a.shape[-1])
-        dh = p @ head.T
-        dmixed = dh @ out.T
-        dweight = dmixed @ v.transpose(0, 2, 1)
-        dscore = weight * (dweight - (dweight * weight).sum(2, keepdims=True)) / scale
-        dq, dk, dv = dscore @ k, dscore.transpose(0, 2, 1) @ q, weight.transpose(0, 2, 1) @ dmixed
-        dx = dh + dq @ query.T + dk @ key.T + dv @ value.T
-        dpieces = np.zeros_like(pieces)
-        np.add.at(dpieces, seen, dx)
-        grads = [dpieces, dx.sum(0), flat2(x).T @ flat2(dq), flat2(x).T @ flat2(dk), flat2(x).T @ flat2(dv),
-                 flat2(mixed).T @ flat2(dh), flat2(h).T @ flat2(p), p.sum((0, 1))]
-        for w, g, m, s in zip(weights, grads, first, second):
-            m += np.float32(0.1) * (g - m)
-            s += np.float32(0.01) * (g * g - s)
-            w -= np.float32(0.01 / (1 - 0.9 ** t)) * m / (np.sqrt(s / np.float32(1 - 0.99 ** t)) + np.float32(1e-8))
+        ids, grads = _step(weights, rows[:, :-1], model.group[rows[:, 1:]])
+        for w, g, m, s, at in zip(weights, grads, first, second, [ids] + [slice(None)] * (len(weights) - 1)):
+            mean, square = m[at], s[at]
+            mean = mean + np.float32(0.1) * (g - mean)
+            square = square + np.float32(0.01) * (g * g - square)
+            m[at], s[at] = mean, square
+            w[at] -= np.float32(0.01 / (1 - 0.9 ** t)) * mean / (np.sqrt(square / np.float32(1 - 0.99 ** t)) + np.float32(1e-8))
     return t
 
 
@@ -152,27 +231,19 @@ def log_probabilities(model: Model, starts: np.ndarray, ids: np.ndarray, batch:
     fresh = np.where(order > 0, (order - 1) * STRIDE + WINDOW, 0)
     total = np.zeros(len(n))
     place = np.arange(WINDOW)
-    pieces, places, query, key, value, out, head, bias = model.weights
-    both = np.hstack([query / np.float32(np.sqrt(WIDTH)), key, value])
-    causal, ones = np.tril(np.ones((WINDOW, WINDOW), np.float32)), np.ones((batch, WINDOW, 1), np.float32)
-    # The class bias is a factor of the summed exponentials, so the logits need no addition.
-    share, own = np.exp(bias), model.within + bias[model.group]
+    head, bias, inner, inner_bias = model.weights[6:]
     for a in range(0, len(text), batch):
         t, at = text[a:a + batch], begin[a:a + batch, None] + place
         inside = (at < n[t][:, None]) & (at >= fresh[a:a + batch, None])
         here = np.minimum(opens[t][:, None] + at, len(line) - 2)
-        x = pieces[line[here]] + places
-        q, k, v = np.split((x.reshape(-1, WIDTH) @ both).reshape(len(t), WINDOW, -1), 3, axis=2)
-        weight = q @ k.transpose(0, 2, 1)
-        np.exp(weight, weight)
-        weight *= causal
-        # A column of ones beside the values gives each row's total weight in the same product.
-        mixed = (weight @ np.concatenate([v, ones[: len(t)]], axis=2))[inside]
-        h = x[inside] + (mixed[:, :-1] / mixed[:, -1:]) @ out
-        logit = h @ head
-        then = line[here[inside] + 1]
-        found = logit[np.arange(len(then)), model.group[then]] + own[then]
-        np.exp(logit, logit)
-        found -= np.log(logit @ share)
-        total += np.bincount(np.broadcast_to(t[:, None], inside.shape)[inside], found, len(n))
+        next_id = line[here[inside] + 1]
+        order, parts = _by_group(model.group[next_id])
+        next_id = next_id[order]
+        h = _attend(model.weights, line[here])[-1][inside][order]
+        found = model.within[next_id]
+        for logit, then in ((h @ head + bias, model.group[next_id] // GROUPS),
+                            (_class_logits(h, parts, inner, inner_bias), model.group[next_id] % GROUPS)):
+            found += logit[np.arange(len(then)), then]
+            found -= _softmax(logit)[:, 0]
+        total += np.bincount(np.broadcast_to(t[:, None], inside.shape)[inside][order], found, len(n))
     return total

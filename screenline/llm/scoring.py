@@ -32,6 +32,7 @@ WIDEST = 256              # windows per training step, at most
 ROUNDS = 6                # how often the tasks' weights are averaged
 BYTES_PER_TASK = 8 << 20  # of piece ids that a task learns from, at least: each task passes on whole arrays
 PARTS = 16                # pieces in which arrays are summed over the tasks
+FAN = 64                  # arrays that are summed at once
 WORDS_PER_SHARD = 1_000_000
 
 
@@ -45,8 +46,13 @@ def subwords(texts: pa.Array, vocab: pieces.Vocabulary) -> tuple[np.ndarray, np.
     return starts, ids, words, ends[starts], spelled
 
 
-def summed(rows: DataFrame, fold: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None]) -> np.ndarray | None:
-    """The sum of the flat arrays that ``fold`` makes of each task's rows, in the order of the tasks; None if there are none."""
+def summed(rows: DataFrame, tasks: int, fold: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None]) -> np.ndarray | None:
+    """The sum of the flat arrays that ``fold`` makes of the rows of up to ``tasks`` tasks, in the tasks' order; None if there are none.
+
+    Arrays are summed in ``PARTS`` pieces and in levels of ``FAN`` tasks, so no group grows with the number of tasks.
+    """
+    schema = "part long, task long, sums binary"
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = fold(batches)
         if found is not None:
@@ -54,10 +60,17 @@ def summed(rows: DataFrame, fold: Callable[[Iterator[pa.RecordBatch]], np.ndarra
                                               pa.array([x.tobytes() for x in np.array_split(found, PARTS)], pa.binary())], names=["part", "task", "sums"])
 
     def add(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py()) for x in rows.sort_by("task")["sums"])
-        return pa.table({"part": rows["part"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
-
-    found = rows.mapInArrow(run, "part long, task long, sums binary").groupBy("part").applyInArrow(add, "part long, sums binary").collect()
+        rows = rows.sort_by("task")
+        total = sum(np.frombuffer(x.as_py()) for x in rows["sums"])
+        return pa.table({"part": rows["part"][:1], "task": pc.divide(rows["task"][:1], FAN), "sums": pa.array([total.tobytes()], pa.binary())})
+
+    sums = rows.mapInArrow(run, schema)
+    while True:
+        sums = sums.groupBy("part", F.floor(F.col("task") / FAN)).applyInArrow(add, schema)
+        tasks = -(-tasks // FAN)
+        if tasks <= 1:
+            break
+    found = sums.collect()
     return np.concatenate([np.frombuffer(r.sums) for r in sorted(found, key=lambda r: r.part)]) if found else None
 
 
@@ -80,7 +93,8 @@ def _lines(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[np.ndarray]:
 def learn(slices: DataFrame, end: int, steps: int = STEPS) -> attention.Model:
     """A subword model from all texts of ``slices`` that are not held out, each piece predicted at least once."""
     size = slices.agg(F.sum(F.octet_length("pieces"))).first()[0] or 0
-    texts = slices.select("pieces", "piece_sizes", "held_out").coalesce(max(1, -(-size // BYTES_PER_TASK)))
+    tasks = max(1, -(-size // BYTES_PER_TASK))
+    texts = slices.select("pieces", "piece_sizes", "held_out").coalesce(tasks)
     window = attention.WINDOW
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
@@ -90,7 +104,7 @@ def learn(slices: DataFrame, end: int, steps: int = STEPS) -> attention.Model:
             total = found if total is None else total + found
         return total
 
-    found = summed(texts, count)
+    found = summed(texts, tasks, count)
     if found is None:
         return attention.untrained(np.zeros((end + 1, 1 + attention.SIGNS)))
     model, windows = attention.untrained(found[:-1].reshape(end + 1, -1)), int(found[-1])
@@ -121,7 +135,7 @@ def learn(slices: DataFrame, end: int, steps: int = STEPS) -> attention.Model:
         return run
 
     for turn in range(ROUNDS):
-        total = summed(texts, descent(turn, model))
+        total = summed(texts, tasks, descent(turn, model))
         if total is not None:
             cuts = np.cumsum([w.size for w in model.weights])[:-1]
             flat = (total[1:] / total[0]).astype(np.float32)

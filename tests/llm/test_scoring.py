@@ -59,3 +59,22 @@ def test_unseen_documents_score_like_seen_ones(spark):
     found = scoring.document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     rate = {r.held_out: r.rate for r in found.groupBy("held_out").agg((F.sum("score") / F.sum("n_tokens")).alias("rate")).collect()}
     assert rate[False] < 0 and abs(rate[True] / rate[False] - 1) < 0.05
+
+
+def test_arrays_are_summed_in_levels(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "FAN", 3)
+
+    def fold(batches):
+        ids = [i for b in batches for i in b.column("id").to_pylist()]
+        return np.arange(40) * float(sum(ids)) if ids else None
+
+    found = scoring.summed(spark.range(0, 100, 1, 11), 11, fold)
+    assert (found == np.arange(40) * 4950.0).all()
+    assert scoring.summed(spark.range(0, 0, 1, 2), 2, fold) is None
+
+
+def test_large_logits_do_not_overflow():
+    flat = np.arange(400) % 7
+    model = attention.train(flat, 30, steps=5)
+    model.weights[0] *= 1000
+    assert np.isfinite(attention.log_probabilities(model, np.array([0, 100]), flat[:100])).all()
