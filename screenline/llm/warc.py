@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,9 @@ from screenline.session import shared_dir
 from screenline.tables import read_table
 
 END = "\r\n"
-CAPTURES_PER_FILE = 2000     # an archive file is read by one task
+CAPTURES_PER_FILE = 2000     # at most; an archive file is read by one task
+BYTES_PER_FILE = 64 << 20    # of payloads, by the pages' mean size
+PIECE = 1 << 16              # compressed bytes that are inflated at once
 HEADERS = {
     "record_id": "warc-record-id", "record_type": "warc-type", "concurrent_to": "warc-concurrent-to", "date": "warc-date",
     "target_uri": "warc-target-uri", "refers_to": "warc-refers-to", "declared_digest": "warc-payload-digest", "content_type": "content-type",
@@ -50,7 +52,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str =
 
     Of pages with equal payloads of at least ``min_bytes`` bytes the one with the smallest id
     becomes a response and the others revisit it. A null ``html`` is an empty payload. Rows that
-    repeat a page with the same address and payload are one capture.
+    repeat a page with the same address and payload are one capture. The larger the pages, the
+    fewer share a file.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     sized = pages.select("page_id", F.regexp_replace("url", r"[\r\n]", "").alias("url"), html.alias("html"), F.octet_length(html).alias("size"),
@@ -78,34 +81,51 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str =
             "WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))], http))
         .otherwise(_record("response", main, answer, F.concat(http, F.col("html")))),
         _record("metadata", identity("metadata"), [*beside, ("Content-Type", F.lit("application/warc-fields"))], notes))
+    mean = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
+    captures = max(1, min(CAPTURES_PER_FILE, int(BYTES_PER_FILE / (mean + 1))))
     (sized.join(first, "digest", "left").select(F.explode(records).alias("value")).write
-     .option("lineSep", END + END).option("compression", "gzip").option("maxRecordsPerFile", 3 * CAPTURES_PER_FILE).text(path))
+     .option("lineSep", END + END).option("compression", "gzip").option("maxRecordsPerFile", 3 * captures).text(path))
 
 
-def _inflated(data: bytes) -> bytes:
-    """The content of a gzip file of one or many members, or ``data`` itself if it isn't one."""
-    parts = []
-    while data[:2] == b"\x1f\x8b":
+def inflated(data: bytes) -> Iterator[bytes]:
+    """The content of a gzip file of one or many members, piece by piece; what isn't compressed comes as it is."""
+    at = 0
+    while data[at:at + 2] == b"\x1f\x8b":
         member = zlib.decompressobj(31)
-        parts.append(member.decompress(data))
-        data = member.unused_data
-    return b"".join([*parts, data]) if parts else data
-
-
-def parse(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """``(headers, block)`` of each record, by its declared length; a cut-off last record is left out."""
-    at = data.find(b"WARC/")
-    while at >= 0:
-        head = data.find(b"\r\n\r\n", at)
-        if head < 0:
-            return
-        lines = data[at:head].decode("utf-8", "replace").split(END)[1:]
-        headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        end = head + 4 + int(headers.get("content-length", 0))
-        if end > len(data):
-            return
-        yield headers, data[head + 4:end]
-        at = data.find(b"WARC/", end)
+        while at < len(data) and not member.eof:
+            yield member.decompress(data[at:at + PIECE])
+            at = min(at + PIECE, len(data)) - len(member.unused_data)
+    for start in range(at, len(data), PIECE):
+        yield data[start:start + PIECE]
+
+
+def parse(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """``(headers, block)`` of each record, by its declared length; a cut-off last record is left out.
+
+    Holds one record and one piece at a time, however large the archive is.
+    """
+    held, needed = bytearray(), 0
+    for piece in pieces:
+        held += piece
+        if len(held) < needed:
+            continue
+        at = needed = 0
+        while (start := held.find(b"WARC/", at)) >= 0:
+            at = start
+            head = held.find(b"\r\n\r\n", start)
+            if head < 0:
+                break
+            lines = held[start:head].decode("utf-8", "replace").split(END)[1:]
+            headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+            end = head + 4 + int(headers.get("content-length", 0))
+            if end > len(held):
+                needed = end - start
+                break
+            yield headers, bytes(held[head + 4:end])
+            at = end
+        else:
+            at = max(at, len(held) - len(b"WARC"))     # the next record's first letters may be here
+        del held[:at]
 
 
 def read_records(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
@@ -122,7 +142,7 @@ def read_records(spark: SparkSession, path: str, payload: bool = True) -> DataFr
         for batch in batches:
             for content in batch.column("content"):
                 rows, size = [], 0
-                for headers, block in parse(_inflated(content.as_py())):
+                for headers, block in parse(inflated(content.as_py())):
                     kind = headers.get("content-type", "")
                     body = block.partition(b"\r\n\r\n")[2] if kind.startswith("application/http") else block
                     fields = [(k.strip(), v.strip()) for k, _, v in (x.partition(":") for x in body.decode("utf-8", "replace").split(END) if x)] \

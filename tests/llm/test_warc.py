@@ -1,7 +1,9 @@
 """Round trips through archives, and captures assembled from records in any order."""
 
 import base64
+import gzip
 import hashlib
+import os
 
 from screenline.llm import warc
 
@@ -43,3 +45,23 @@ def test_equal_pages_at_other_addresses_are_captures_of_their_own(spark, tmp_pat
 def test_no_pages(spark, tmp_path):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     assert warc.archived_pages(spark, str(tmp_path)).collect() == []
+
+
+def test_records_in_pieces_of_any_size(monkeypatch):
+    record = lambda body: b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body)
+    bodies = [b"", b"WARC/1.1 inside", b"x" * 300, b"\r\n\r\n", "é".encode()]
+    whole = b"".join(map(record, bodies))
+    files = [whole, gzip.compress(whole), b"".join(gzip.compress(record(b)) for b in bodies), gzip.compress(record(bodies[0])) + b"".join(map(record, bodies[1:]))]
+    for size in (1, 2, 7, 64, 1000):
+        monkeypatch.setattr(warc, "PIECE", size)
+        for data in files:
+            assert [block for _, block in warc.parse(warc.inflated(data))] == bodies
+        assert [block for _, block in warc.parse(warc.inflated(whole[:-8]))] == bodies[:-1]
+
+
+def test_large_pages_spread_over_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BYTES_PER_FILE", 100_000)
+    pages = spark.range(40).selectExpr("id as page_id", "concat('http://a.example/', id) as url", "repeat(cast(id % 10 as string), 20000) as html").coalesce(1)
+    warc.write_archives(pages, f"{tmp_path}/a")
+    assert sum(name.endswith(".gz") for name in os.listdir(f"{tmp_path}/a")) >= 10
+    assert warc.assemble(warc.read_records(spark, f"{tmp_path}/a", payload=False)).count() == 40
