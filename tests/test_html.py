@@ -1,10 +1,13 @@
 """The HTML tree of markup that browsers accept, and time on markup that never closes."""
 
+import gc
 import time
 
+import pyarrow as pa
 import pytest
 
 from screenline.sources.html import parse
+from screenline.sources.pages import page_slices
 
 
 def test_unquoted_values_keep_slashes_and_apostrophes():
@@ -27,3 +30,19 @@ def test_end_tags_close_the_nearest_element_and_strays_cost_nothing():
     start = time.monotonic()
     parse("<p>" * 15_000 + "</b>" * 15_000)
     assert time.monotonic() - start < 2
+
+
+def test_a_tree_is_freed_without_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        parse("<div><p>text</p><p>more</p></div>" * 100)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
+def test_pages_are_parsed_in_slices_of_bounded_text():
+    bodies = ["abc", None, "ż" * 4, "", "x" * 50, "y", None]
+    parts = list(page_slices(pa.RecordBatch.from_pydict({"body": pa.array(bodies, pa.string())}), "body", 10))
+    assert [p.column("body").to_pylist() for p in parts] == [["abc", None, "żżżż"], ["", "x" * 50], ["y", None]]
