@@ -1,4 +1,4 @@
-"""The HTML tree of markup that browsers accept, and time on markup that never closes."""
+"""Reading markup that browsers accept, and time on markup that never closes."""
 
 import gc
 import time
@@ -6,6 +6,7 @@ import time
 import pyarrow as pa
 import pytest
 
+from screenline.sources import html
 from screenline.sources.html import parse
 from screenline.sources.pages import page_slices
 
@@ -32,6 +33,21 @@ def test_end_tags_close_the_nearest_element_and_strays_cost_nothing():
     assert time.monotonic() - start < 2
 
 
+def test_attributes_are_read_once_for_equal_tags_and_only_if_asked_for(monkeypatch):
+    read = []
+    monkeypatch.setattr(html, "_attributes", lambda text, real=html._attributes: read.append(text) or real(text))
+    page = parse("<p><b class=x>1</b><a href='/k?n=1'>2</a></p>" * 50)
+    assert [b.text() for b in page.select(html.Selector("b.x"))] == ["1"] * 50
+    assert [a.get("href") for a in page.select(html.Selector(".x, .y"))] == [None] * 50
+    assert read == [" class=x"]
+
+
+def test_text_of_a_page_leaves_out_scripts_and_templates_inside():
+    page = parse("<p> a <template class=t>b<script>c</script>d</template><style>e</style>&amp; </p>")
+    assert page.text() == "a&"
+    assert page.select_one(html.Selector(".t")).text() == "bd"
+
+
 def test_a_tree_is_freed_without_the_garbage_collector():
     gc.collect()
     gc.disable()
