@@ -8,11 +8,14 @@ trigger (``availableNow`` for a daily run), and ``foreachBatch`` folds the batch
 2. read the archive partitions of the dates the batch touches and keep archived rows over
    batch rows for the same key, so the earliest arrival always wins and a replayed file
    changes nothing;
-3. stage the dates that gained a row under the batch id, then overwrite exactly those date
-   partitions of the archive from the staged copy (dynamic partition overwrite);
+3. stage these dates under the batch id in publish order, then overwrite exactly the date
+   partitions of the archive that gained a row from the staged copy (dynamic partition overwrite);
 4. republish every (chain, date) group that gained a row from the staged copy. A batch that
    adds nothing -- a replay, or copies of files already seen -- writes nothing.
 
+Archived rows are shuffled once in a batch: one exchange brings equal keys together and puts the
+rows in publish order, so that the archive and the published groups are plain copies of staged rows.
+
 A batch that fails after staging is redone from its staged copy, so a restart never folds
 against a half-written archive, and the stream's checkpoint makes every batch count once.
 No watermark is needed: the state is the archive, so no row is ever too late.
@@ -24,7 +27,7 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as St
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +35,8 @@ from pyspark.sql.streaming import StreamingQuery
 from screenline.functions.dates import iso_date
 from screenline.operators import merge as M
 from screenline.operators import publish as P
+from screenline.operators.lookups import bounded_broadcast
+from screenline.operators.numbering import number_by_place, with_places
 from screenline.sinks import writers as W
 
 KEY = M.KEY
@@ -54,8 +59,12 @@ ARCHIVE_SCHEMA = St.StructType([
     St.StructField("date", St.DateType())])
 
 
-# Staged rows carry whether the batch added them.
-STAGED_SCHEMA = St.StructType(ARCHIVE_SCHEMA.fields + [St.StructField("added", St.BooleanType())])
+# Staged rows carry whether the batch added them, their chain and their place in publish order.
+STAGED_SCHEMA = St.StructType(ARCHIVE_SCHEMA.fields + [
+    St.StructField("added", St.BooleanType()), St.StructField("chain", St.StringType()),
+    St.StructField("_row", St.LongType()), St.StructField("_task", St.IntegerType())])
+# Staged files are read in pieces small enough to be sorted by partition folder in memory.
+STAGED_SPLIT = "16m"
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -78,37 +87,37 @@ def touched_dates(batch: DataFrame) -> list:
 
 def archive_partitions(archive: DataFrame, dates: list) -> DataFrame:
     """Archive rows of the given dates as a literal partition filter, so only they are listed."""
+    return archive.where(_on(dates))
+
+
+def _on(dates: list) -> Column:
     known = [d for d in dates if d is not None]
     cond = F.col("date").isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col("date").isNull()
-    return archive.where(cond)
+    return cond | F.col("date").isNull() if None in dates else cond
 
 
 def fold_batch(batch: DataFrame, archive: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The archive rows of every date the batch touches, after folding the batch in.
+    """The archive rows of every date the batch touches, after folding the batch in, in publish order.
 
     ``archive`` should already be cut to the touched dates (:func:`archive_partitions`).
-    Archived rows come first (priority 0), batch rows after (priority 1); within the batch the
-    merge order is source rank, file path, line.
+    Within the batch the merge order is source rank, file path, line; an archived row then wins
+    over the batch's row of the same key.
     """
-    conformed = M.conformed_rows(snapshots, batch)
-    batch_rows = (M.dedupe_keep_first(conformed)
-                  .select(*[c for c in ARCHIVE_COLUMNS if c != "scraped_at"],
-                          F.col("scraped_at_text").alias("scraped_at"), "source_rank", "file_path",
-                          "line_no"))
-    archived = archive.select(*ARCHIVE_COLUMNS, F.lit(0).alias("source_rank"), F.lit("").alias("file_path"),
-                              F.lit(0).cast("bigint").alias("line_no"))
-    both = (archived.withColumn("_priority", F.lit(0))
-            .unionByName(batch_rows.withColumn("_priority", F.lit(1))))
-    folded = M.dedupe_keep_first(both, KEY, ["_priority", "source_rank", "file_path", "line_no"])
-    return folded.select(*ARCHIVE_COLUMNS, (F.col("_priority") == 1).alias("added"))
+    conformed = M.conformed_rows(snapshots, batch).withColumn("scraped_at", F.col("scraped_at_text"))
+    batch_rows = M.dedupe_keep_first(conformed, keep=ARCHIVE_COLUMNS)
+    both = (archive.select(*ARCHIVE_COLUMNS, F.lit(False).alias("added"))
+            .unionByName(batch_rows.withColumn("added", F.lit(True))))
+    chain = P.T.classify_chain("cinema_name")
+    order = [F.col("date").asc_nulls_last(), chain.asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in P.SORT_KEYS]]
+    # The ranges are made of the key and what follows from it, so equal keys meet in one task.
+    same_key = Window.partitionBy("date", chain, *P.SORT_KEYS).orderBy("added")
+    folded = both.repartitionByRange(*order).withColumn("_nth", F.row_number().over(same_key)).where("_nth = 1")
+    return with_places(folded.drop("_nth").withColumn("chain", chain).sortWithinPartitions(*order))
 
 
 def gained_groups(staged: DataFrame) -> list[tuple]:
     """The (chain, date) groups that gained a row: at most one per chain and calendar day."""
-    rows = staged.where("added").select(P.T.classify_chain("cinema_name").alias("chain"), "date")
-    return [tuple(r) for r in rows.distinct().collect()]
+    return [tuple(r) for r in staged.where("added").select("chain", "date").distinct().collect()]
 
 
 def republish(staged: DataFrame, groups: list[tuple], published_path: str) -> None:
@@ -116,11 +125,10 @@ def republish(staged: DataFrame, groups: list[tuple], published_path: str) -> No
 
     Folding only adds keys, so a group without an added row is unchanged and is not rewritten.
     """
-    rows = staged.withColumn("chain", P.T.classify_chain("cinema_name"))
     days = {chain: [day for c, day in groups if c == chain] for chain, _ in groups}
-    parts = [archive_partitions(rows.where(F.col("chain") == chain), dates) for chain, dates in days.items()]
-    ordered = P.sort_for_publish(reduce(DataFrame.unionByName, parts).drop("added"))
-    W.write_published(P.target_rows(ordered, keep=["ord"]), published_path)
+    gained = reduce(Column.__or__, [(F.col("chain") == chain) & _on(dates) for chain, dates in days.items()])
+    ordered = number_by_place(staged.where(gained), P.GROUP)
+    W.write_clustered(P.target_rows(ordered, keep=["ord"]), published_path, P.GROUP)
 
 
 class IncrementalMerge:
@@ -154,7 +162,7 @@ class IncrementalMerge:
         self._merge_staged(spark, staged_path)
 
     def _files(self, spark: SparkSession) -> DataFrame:
-        return self.snapshots(spark) if callable(self.snapshots) else self.snapshots
+        return bounded_broadcast(self.snapshots(spark) if callable(self.snapshots) else self.snapshots)
 
     def _stage(self, batch: DataFrame, staged_path: str) -> None:
         archived = archive_partitions(read_archive(batch.sparkSession, self.archive_path), touched_dates(batch))
@@ -162,12 +170,14 @@ class IncrementalMerge:
 
     def _merge_staged(self, spark: SparkSession, staged_path: str) -> None:
         """Overwrite the archive dates and published groups that gained a row; without one nothing is written."""
-        staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
+        reader = spark.newSession()
+        reader.conf.set("spark.sql.files.maxPartitionBytes", STAGED_SPLIT)
+        staged = reader.read.schema(STAGED_SCHEMA).parquet(staged_path)
         groups = gained_groups(staged)
         if not groups:
             return
         changed = archive_partitions(staged, list({day for _, day in groups}))
-        W.write_partitioned(changed.select(*ARCHIVE_COLUMNS), self.archive_path, ["date"])
+        W.write_clustered(changed.select(*ARCHIVE_COLUMNS), self.archive_path, ["date"])
         if self.published_path:
             republish(changed, groups, self.published_path)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pyarrow as pa
 import pytest
@@ -74,6 +75,21 @@ def test_batches_fold_first_arrival_wins_and_reruns_change_nothing(spark, work):
     assert sorted(r["chain"] for r in shown.select("chain").collect()) == ["Helios", "Helios", "Multikino"]
 
 
+def test_archived_rows_are_shuffled_once_and_published_in_order(spark, work):
+    snapshots = spark.read.parquet(os.path.join(work, "snapshots.parquet"))
+    archive, staging, published = (os.path.join(work, n) for n in ("archive", "staging", "published"))
+    job = I.IncrementalMerge(snapshots, archive, staging, published)
+    # Made-up rows: the second batch puts rows before, between and after those of the first, one without a city.
+    cities = [["gdansk", "krakow"], ["bielsko", "gniezno", None, "lodz"]]
+    for n, names in enumerate(cities):
+        job(_batch(spark, [row(10 * n + i, "a.csv", i, "2026-03-06", c, "Film", "Helios", "10:00") for i, c in enumerate(names)]), n)
+    shown = spark.read.parquet(published).orderBy("ord").collect()
+    assert [(r["ord"], r["city"]) for r in shown] == list(enumerate(["bielsko", "gdansk", "gniezno", "krakow", "lodz", ""], 1))
+    folded = I.fold_batch(_batch(spark, LISTING_ROWS), I.read_archive(spark, archive), snapshots)
+    text = folded._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange (\w+)partitioning", text) == ["range", "hash"]    # all rows; the batch's own duplicates
+
+
 def test_stream_restarts_from_its_checkpoint(spark, work):
     snapshots = spark.read.parquet(os.path.join(work, "snapshots.parquet"))
     landing, archive, checkpoint, staging = (os.path.join(work, n) for n in ("landing", "archive", "ckpt", "staging"))
