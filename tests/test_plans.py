@@ -11,6 +11,7 @@ import re
 from screenline.operators import listing as L
 from screenline.plans import chain, merge
 from screenline.sources.fetches import fetch_outcomes
+from screenline.sources.pages import spread
 from screenline.streaming import incremental as I
 from screenline.tables import read_table
 from tests.conftest import data_root
@@ -20,10 +21,10 @@ PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInArrow|MapInPand
                           r"|FlatMapCoGroupsInPandas|PythonUDF")
 
 
-def plan(df) -> str:
+def plan(df, mode="formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -55,6 +56,20 @@ def test_listing_pages_parse_in_one_python_stage(spark):
         assert len(re.findall(r"^\(\d+\) MapInArrow", text, re.M)) == 1, fn.__name__
 
 
+def test_page_blocks_are_pruned_once_per_page(spark):
+    fetches = read_table(spark, ROOT, "fetches")
+    pages = L.listing_pages(fetches, fetch_outcomes(fetches))
+    assert len(re.findall(r"filter\(transform\(blocks", plan(L.schedule_counts(pages), "simple"))) == 1
+
+
+def test_pages_in_few_files_are_parsed_in_several_tasks_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    pages = spark.range(0, 100, 1, cores + 1).withColumnRenamed("id", "fetch_id")
+    assert spread(pages).rdd.getNumPartitions() >= 3 * cores
+    many = spark.range(0, 100, 1, 5 * cores).withColumnRenamed("id", "fetch_id")
+    assert "Exchange" not in plan(spread(many))
+
+
 def test_archive_reads_only_touched_dates(spark, tmp_path):
     path = str(tmp_path / "archive")
     rows = [(i, dt.date(2026, 3, 1 + i % 5), "lodz", "Film", "Kino", "10:00") for i in range(20)]
